@@ -3,7 +3,9 @@
 from stratus.functions.expressions import (
     city_from_file,
     clean_double,
+    exact_corr_2dp,
     exact_mean,
+    exact_stddev_2dp,
     exact_sum,
     haversine_km,
     is_decimal_text,

@@ -107,3 +107,39 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2.0 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def _hundredths(c: Column) -> Column:
+    return F.rint(c * F.lit(100.0)).cast("decimal(20,0)")
+
+
+def exact_stddev_2dp(c: Column | str) -> Column:
+    """Sample standard deviation of values with two decimals, from exact integer sums.
+
+    Values are scaled to whole hundredths, so n, the sum and the sum of
+    squares are exact and the result is the same for every partitioning.
+    NULL when fewer than two values exist.
+    """
+    c = _col(c)
+    x = _hundredths(c)
+    n = F.count(c).cast("decimal(20,0)")
+    num = n * F.sum(x * x) - F.sum(x) * F.sum(x)
+    var = num.cast("double") / (n * (n - 1)).cast("double")
+    return F.when(F.count(c) >= 2, F.sqrt(F.greatest(var, F.lit(0.0))) / F.lit(100.0))
+
+
+def exact_corr_2dp(a: Column | str, b: Column | str) -> Column:
+    """Pearson correlation of two-decimal values over rows where both exist, from exact sums.
+
+    NULL when fewer than two rows have both values or either side is constant.
+    """
+    a, b = _col(a), _col(b)
+    both = a.isNotNull() & b.isNotNull()
+    x = F.when(both, _hundredths(a))
+    y = F.when(both, _hundredths(b))
+    n = F.count(x).cast("decimal(20,0)")
+    sxy = n * F.sum(x * y) - F.sum(x) * F.sum(y)
+    sxx = n * F.sum(x * x) - F.sum(x) * F.sum(x)
+    syy = n * F.sum(y * y) - F.sum(y) * F.sum(y)
+    denom = F.sqrt(sxx.cast("double")) * F.sqrt(syy.cast("double"))
+    return F.when((F.count(x) >= 2) & (sxx > 0) & (syy > 0), sxy.cast("double") / denom)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions import exact_mean, exact_sum
+from stratus.functions import exact_corr_2dp, exact_mean, exact_stddev_2dp, exact_sum
 from stratus.operators.numbering import competition_rank
 from stratus.operators.star import Star
 from stratus.schemas import FACT_MEASURES, MEASURES
@@ -24,7 +24,8 @@ def _facts_with_dates(star: Star) -> DataFrame:
 
 
 def _null_safe_sd(c: str) -> F.Column:
-    return F.stddev_samp(c)
+    # Fact measures carry two decimals, so the exact integer form applies.
+    return exact_stddev_2dp(c)
 
 
 def city_heat(star: Star, hot: float = HOT_DAY_C) -> DataFrame:
@@ -141,7 +142,7 @@ def measure_summary(star: Star) -> DataFrame:
     for m in FACT_MEASURES:
         aggs += [
             exact_mean(m).alias(f"{m}__mean"),
-            F.stddev_samp(m).alias(f"{m}__sd"),
+            exact_stddev_2dp(m).alias(f"{m}__sd"),
             F.min(m).alias(f"{m}__min"),
             F.percentile(m, [0.25, 0.5, 0.75]).alias(f"{m}__q"),
             F.max(m).alias(f"{m}__max"),
@@ -171,11 +172,9 @@ def measure_correlations(star: Star) -> DataFrame:
     aggs = []
     for a, b in pairs:
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a))
-        y = F.when(both, F.col(b))
         aggs += [
-            F.count(x).alias(f"{a}__{b}__n"),
-            F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias(f"{a}__{b}__r"),
+            F.count(F.when(both, 1)).alias(f"{a}__{b}__n"),
+            exact_corr_2dp(a, b).alias(f"{a}__{b}__r"),
         ]
     stats = star.fact.groupBy("city_id").agg(*aggs)
     structs = [
@@ -273,3 +272,68 @@ def approx_measure_quantiles(obs: DataFrame, accuracy: int = 10000) -> DataFrame
         for m in MEASURES
     ]
     return stats.select("city", "n", F.inline(F.array(*structs))).select("city", "measure", "n", "p10", "p50", "p90")
+
+
+# Reference SQL (DuckDB) for the comparisons, built on the star definitions.
+def _exact_mean_sql(x: str) -> str:
+    return f"CAST(sum(CAST({x} AS DECIMAL(18,6))) AS DOUBLE) / nullif(count({x}), 0)"
+
+
+def _star_sql(body: str) -> str:
+    from stratus.operators.star import STAR_SQL_PREFIX
+
+    return STAR_SQL_PREFIX + body
+
+
+CITY_HEAT_SQL = _star_sql(f"""
+, stats AS (
+  SELECT f.city_id, count(*) AS n_facts, {_exact_mean_sql('f.temp_mean')} AS mean_temp, max(f.temp_max) AS max_temp,
+         count(DISTINCT CASE WHEN f.temp_max >= 30.0 THEN d.obs_date END) AS hot_days
+  FROM fact f JOIN dim_date d USING (date_id) GROUP BY f.city_id
+)
+SELECT s.city_id, c.city, c.latitude, c.longitude, s.n_facts, s.mean_temp, s.max_temp, s.hot_days,
+       CAST(rank() OVER (ORDER BY s.mean_temp DESC) AS INTEGER) AS rank_heat
+FROM stats s JOIN dim_city c USING (city_id)""")
+
+CITY_VARIABILITY_SQL = _star_sql(f"""
+, stats AS (
+  SELECT city_id, count(*) AS n_facts, stddev_samp(temp_mean) AS sd_temp, stddev_samp(precipitation) AS sd_precip,
+         {_exact_mean_sql('temp_max - temp_min')} AS mean_range, {_exact_mean_sql('rainy_day')} AS rainy_share
+  FROM fact GROUP BY city_id
+)
+SELECT s.city_id, c.city, s.n_facts, s.sd_temp, s.sd_precip, s.mean_range, s.rainy_share,
+       CAST(CASE WHEN s.sd_temp IS NOT NULL THEN rank() OVER (ORDER BY s.sd_temp DESC NULLS LAST) END AS INTEGER)
+         AS rank_variable
+FROM stats s JOIN dim_city c USING (city_id)""")
+
+
+def _period_sql(keys: list[str], prev_keys: str) -> str:
+    cols = ", ".join(f"d.{k}" for k in keys)
+    out = ", ".join(keys)
+    return _star_sql(f"""
+, stats AS (
+  SELECT f.city_id, {cols}, count(*) AS n_facts, {_exact_mean_sql('f.temp_mean')} AS mean_temp,
+         CAST(sum(CAST(f.precipitation AS DECIMAL(18,6))) AS DOUBLE) AS total_precip,
+         CAST(sum(f.rainy_day) AS BIGINT) AS rainy_days
+  FROM fact f JOIN dim_date d USING (date_id) GROUP BY f.city_id, {cols}
+)
+SELECT a.city_id, {", ".join("a." + k for k in keys)}, a.n_facts, a.mean_temp, a.total_precip, a.rainy_days,
+       b.mean_temp AS prev_year_mean_temp, a.mean_temp - b.mean_temp AS yoy_change
+FROM stats a LEFT JOIN stats b ON a.city_id = b.city_id AND {prev_keys}""")
+
+
+MONTHLY_CLIMATE_SQL = _period_sql(["year", "month"], "b.year = a.year - 1 AND b.month = a.month")
+YEARLY_CLIMATE_SQL = _period_sql(["year"], "b.year = a.year - 1")
+
+SEASONAL_CLIMATE_SQL = _star_sql(f"""
+SELECT f.city_id,
+       CASE WHEN d.month IN (12, 1, 2) THEN 'DJF' WHEN d.month IN (3, 4, 5) THEN 'MAM'
+            WHEN d.month IN (6, 7, 8) THEN 'JJA' ELSE 'SON' END AS season,
+       count(*) AS n_facts, {_exact_mean_sql('f.temp_mean')} AS mean_temp,
+       {_exact_mean_sql('f.precipitation')} AS mean_precip, {_exact_mean_sql('f.rainy_day')} AS rainy_share
+FROM fact f JOIN dim_date d USING (date_id) GROUP BY ALL""")
+
+TEMPERATURE_HISTOGRAM_SQL = _star_sql("""
+SELECT city_id, band, n_facts, n_facts / sum(n_facts) OVER (PARTITION BY city_id) AS share
+FROM (SELECT city_id, CAST(floor(temp_mean / 5.0) * 5 AS INTEGER) AS band, count(*) AS n_facts
+      FROM fact GROUP BY city_id, band)""")

@@ -571,3 +571,17 @@ __all__ = [
     "parse_hourly_payloads",
     "replace_windows",
 ]
+
+
+# Reference SQL (DuckDB, over the landed ``cities`` table).
+ARCHIVE_REQUEST_PLAN_SQL = """
+WITH loc AS (SELECT DISTINCT city, latitude, longitude FROM cities),
+months AS (SELECT CAST(m AS DATE) AS month
+           FROM (SELECT unnest(generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH)) AS m)),
+w AS (
+  SELECT city, latitude, longitude, kind,
+         greatest(month, DATE '2020-01-01') AS start_date,
+         least(CAST(last_day(month) AS DATE), DATE '2025-07-03') AS end_date
+  FROM loc, months, (VALUES ('daily'), ('hourly')) AS k(kind)
+)
+SELECT *, CAST(date_diff('day', start_date, end_date) + 1 AS INTEGER) AS days FROM w"""

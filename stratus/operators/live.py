@@ -220,3 +220,18 @@ def poll_heavy_hitters(polls: DataFrame, threshold: float = 0.05) -> DataFrame:
         .where(F.col("share") >= threshold)
         .select("city", "est_polls", F.col("total").cast("long").alias("total"), "share")
     )
+
+
+# Reference SQL (DuckDB, over the landed ``current_payloads`` table).
+DUPLICATE_POLL_REPORT_SQL = """
+SELECT poll_id, min(city) AS city, count(*) AS n_deliveries, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at,
+       count(DISTINCT (city, latitude, longitude, fetched_at, status, body, error)) = 1 AS same_content
+FROM current_payloads GROUP BY poll_id HAVING count(*) > 1"""
+
+POLL_HEAVY_HITTERS_SQL = """
+WITH polls AS (SELECT poll_id, min(city) AS city FROM current_payloads GROUP BY poll_id),
+per_city AS (SELECT city, count(*) AS est_polls FROM polls GROUP BY city),
+total AS (SELECT sum(est_polls) AS total FROM per_city)
+SELECT city, est_polls, CAST(total AS BIGINT) AS total, est_polls / total AS share
+FROM per_city, total WHERE est_polls / total >= 0.05"""

@@ -161,3 +161,74 @@ def fact_fanout_report(obs: DataFrame) -> DataFrame:
         .withColumn("extra_facts", F.col("n_facts") - (F.col("n_obs") - F.col("n_unknown_source")))
         .select("city", "n_obs", "n_pairs", "n_unknown_source", "n_facts", "extra_facts")
     )
+
+
+# Reference SQL (DuckDB, over the landed ``history_store`` table) stating what
+# the star build returns. The prefix defines the cleaned observations, the
+# dimensions and the facts as views the per-query statements select from.
+STAR_SQL_PREFIX = r"""
+WITH clean AS (
+  SELECT
+    array_to_string(list_transform(
+      regexp_extract_all(replace(replace(replace(file_name, 'meteo_', ''), '.csv', ''), '_', ' '), '(\p{L}+|\P{L}+)'),
+      lambda x: upper(substr(x, 1, 1)) || lower(substr(x, 2))), '') AS city,
+    time AS obs_date,
+    round_even(coalesce(CASE WHEN isnan(temperature_2m_min) THEN NULL ELSE temperature_2m_min END, 0) * 100, 0) / 100 + 0 AS temp_min,
+    round_even(coalesce(CASE WHEN isnan(temperature_2m_max) THEN NULL ELSE temperature_2m_max END, 0) * 100, 0) / 100 + 0 AS temp_max,
+    round_even(coalesce(CASE WHEN isnan(precipitation_sum) THEN NULL ELSE precipitation_sum END, 0) * 100, 0) / 100 + 0 AS precipitation,
+    round_even(coalesce(CASE WHEN isnan(humidity) THEN NULL ELSE humidity END, 0) * 100, 0) / 100 + 0 AS humidity,
+    round_even(coalesce(CASE WHEN isnan(pressure) THEN NULL ELSE pressure END, 0) * 100, 0) / 100 + 0 AS pressure,
+    round_even(coalesce(CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END, 0) * 100, 0) / 100 + 0 AS wind_speed,
+    source,
+    coalesce(CASE WHEN isnan(latitude) THEN NULL ELSE latitude END, 0) AS latitude,
+    coalesce(CASE WHEN isnan(longitude) THEN NULL ELSE longitude END, 0) AS longitude
+  FROM history_store
+),
+dim_date AS (
+  SELECT obs_date, CAST(dense_rank() OVER (ORDER BY obs_date) AS BIGINT) AS date_id,
+         CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+         CAST(day(obs_date) AS INTEGER) AS day
+  FROM (SELECT DISTINCT obs_date FROM clean)
+),
+dim_city AS (
+  SELECT city, latitude, longitude,
+         CAST(row_number() OVER (ORDER BY city COLLATE "C", latitude, longitude) AS BIGINT) AS city_id
+  FROM (SELECT DISTINCT city, latitude, longitude FROM clean)
+),
+dim_source AS (
+  SELECT * FROM (VALUES (1::BIGINT, 'open-meteo', 'API historique'), (2::BIGINT, 'openweather', 'API temps réel'))
+    AS t(source_id, source, description)
+),
+joined AS (
+  SELECT d.date_id, c.city_id, s.source_id, o.temp_min, o.temp_max,
+         round_even((o.temp_min + o.temp_max) / 2 * 100, 0) / 100 + 0 AS temp_mean,
+         o.precipitation, o.humidity, o.pressure, o.wind_speed,
+         CAST(CASE WHEN o.precipitation > 0 THEN 1 ELSE 0 END AS INTEGER) AS rainy_day
+  FROM clean o
+  JOIN dim_date d ON o.obs_date = d.obs_date
+  JOIN dim_city c ON o.city = c.city
+  JOIN dim_source s ON o.source = s.source
+),
+fact AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY city_id, date_id, source_id, temp_min, temp_max, precipitation,
+                                    humidity, pressure, wind_speed) AS BIGINT) AS id
+  FROM joined
+)
+"""
+
+CLEAN_OBSERVATIONS_SQL = STAR_SQL_PREFIX + "SELECT * FROM clean"
+DIM_DATE_SQL = STAR_SQL_PREFIX + "SELECT * FROM dim_date"
+DIM_CITY_SQL = STAR_SQL_PREFIX + "SELECT * FROM dim_city"
+FACT_WEATHER_SQL = STAR_SQL_PREFIX + """
+SELECT date_id, city_id, source_id, temp_min, temp_max, temp_mean, precipitation, humidity, pressure, wind_speed,
+       rainy_day, id
+FROM fact"""
+FACT_FANOUT_REPORT_SQL = STAR_SQL_PREFIX + """
+SELECT o.city, o.n_obs, p.n_pairs, o.n_unknown_source,
+       (o.n_obs - o.n_unknown_source) * p.n_pairs AS n_facts,
+       (o.n_obs - o.n_unknown_source) * p.n_pairs - (o.n_obs - o.n_unknown_source) AS extra_facts
+FROM (SELECT city, count(*) AS n_obs,
+             count(*) FILTER (WHERE source NOT IN ('open-meteo', 'openweather')) AS n_unknown_source
+      FROM clean GROUP BY city) o
+JOIN (SELECT city, count(*) AS n_pairs FROM (SELECT DISTINCT city, latitude, longitude FROM clean) GROUP BY city) p
+  USING (city)"""

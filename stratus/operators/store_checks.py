@@ -298,3 +298,83 @@ def reading_outlier_flags(store: DataFrame, threshold: float = 6.0) -> DataFrame
         "mad",
         ((F.col("value") - F.col("median")) / (F.lit(scale) * F.col("mad"))).alias("robust_z"),
     )
+
+
+# Reference SQL (DuckDB, over the landed tables) for the store checks.
+CITY_HISTORY_LOOKUP_SQL = "SELECT * FROM history_store WHERE file_name = 'meteo_orvalenne.csv'"
+
+STORE_DUPLICATE_ROWS_SQL = """
+SELECT file_name, time, temperature_2m_min, temperature_2m_max, precipitation_sum, humidity, pressure, wind_speed,
+       ville, source, latitude, longitude, count(*) AS n_copies
+FROM history_store GROUP BY ALL HAVING count(*) > 1"""
+
+UNIT_HARMONIZED_OBSERVATIONS_SQL = """
+SELECT file_name, time, temperature_2m_min, temperature_2m_max, precipitation_sum, humidity, pressure,
+       CASE WHEN source = 'openweather' THEN wind_speed * 3.6 ELSE wind_speed END AS wind_speed,
+       ville, source, latitude, longitude,
+       CASE WHEN source IN ('open-meteo', 'openweather') THEN 'km/h' END AS wind_unit
+FROM history_store"""
+
+OBSERVATION_RANGE_CHECKS_SQL = """
+WITH v AS (
+  SELECT *,
+    CASE WHEN isnan(temperature_2m_min) THEN NULL ELSE temperature_2m_min END AS tmin,
+    CASE WHEN isnan(temperature_2m_max) THEN NULL ELSE temperature_2m_max END AS tmax,
+    CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS hum,
+    CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS pres,
+    CASE WHEN isnan(precipitation_sum) THEN NULL ELSE precipitation_sum END AS prcp,
+    CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END AS wind
+  FROM history_store
+), c AS (
+  SELECT *, list_filter([
+    CASE WHEN hum < 0 OR hum > 100 THEN 'humidity_range' END,
+    CASE WHEN isnan(temperature_2m_min) OR isnan(temperature_2m_max) OR isnan(precipitation_sum) OR isnan(humidity)
+              OR isnan(pressure) OR isnan(wind_speed) THEN 'nan_value' END,
+    CASE WHEN prcp < 0 OR wind < 0 THEN 'negative_value' END,
+    CASE WHEN pres < 870 OR pres > 1085 THEN 'pressure_range' END,
+    CASE WHEN tmin > tmax THEN 'temp_order' END,
+    CASE WHEN tmin < -90 OR tmin > 60 OR tmax < -90 OR tmax > 60 THEN 'temp_range' END,
+    CASE WHEN source NOT IN ('open-meteo', 'openweather') THEN 'unknown_source' END
+  ], lambda x: x IS NOT NULL) AS violations
+  FROM v
+)
+SELECT file_name, time, temperature_2m_min, temperature_2m_max, precipitation_sum, humidity, pressure, wind_speed,
+       ville, source, latitude, longitude, violations, len(violations) > 0 AS quarantined
+FROM c"""
+
+MISSING_DATES_REPORT_SQL = """
+WITH f AS (
+  SELECT file_name, min(time) AS first_date, max(time) AS last_date, count(DISTINCT time) AS n_dates
+  FROM history_store GROUP BY file_name
+), m AS (
+  SELECT f.file_name, CAST(d.day AS DATE) AS day
+  FROM f, LATERAL (SELECT unnest(generate_series(f.first_date::TIMESTAMP, f.last_date::TIMESTAMP, INTERVAL 1 DAY)) AS day) d
+  WHERE NOT EXISTS (SELECT 1 FROM history_store h WHERE h.file_name = f.file_name AND h.time = CAST(d.day AS DATE))
+)
+SELECT f.file_name, f.first_date, f.last_date, f.n_dates, count(m.day) AS n_missing,
+       coalesce(list(m.day ORDER BY m.day) FILTER (WHERE m.day IS NOT NULL), []) AS missing_dates
+FROM f LEFT JOIN m USING (file_name) GROUP BY f.file_name, f.first_date, f.last_date, f.n_dates"""
+
+CITY_NAMES_FROM_FILES_SQL = r"""
+SELECT file_name, city, stored_names, stored_names = [city] AS matches, n_rows
+FROM (
+  SELECT file_name,
+    array_to_string(list_transform(
+      regexp_extract_all(replace(replace(replace(file_name, 'meteo_', ''), '.csv', ''), '_', ' '), '(\p{L}+|\P{L}+)'),
+      lambda x: upper(substr(x, 1, 1)) || lower(substr(x, 2))), '') AS city,
+    list_sort(list_distinct(list(ville))) AS stored_names, count(*) AS n_rows
+  FROM history_store GROUP BY file_name
+)"""
+
+CITY_COORDINATE_CONFLICTS_SQL = """
+WITH p AS (SELECT DISTINCT city, latitude, longitude FROM cities),
+d AS (
+  SELECT a.city, max(2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)
+         )))) AS max_distance_km
+  FROM p a JOIN p b ON a.city = b.city GROUP BY a.city
+)
+SELECT p.city, count(*) AS n_pairs,
+       list({'latitude': latitude, 'longitude': longitude} ORDER BY latitude, longitude) AS pairs, d.max_distance_km
+FROM p JOIN d USING (city) GROUP BY p.city, d.max_distance_km HAVING count(*) > 1"""
