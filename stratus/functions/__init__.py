@@ -9,6 +9,7 @@ from stratus.functions.expressions import (
     exact_sum,
     haversine_km,
     is_decimal_text,
+    keep_when,
     round2,
     scrub_api_key,
     slug,

@@ -143,3 +143,14 @@ def exact_corr_2dp(a: Column | str, b: Column | str) -> Column:
     syy = n * F.sum(y * y) - F.sum(y) * F.sum(y)
     denom = F.sqrt(sxx.cast("double")) * F.sqrt(syy.cast("double"))
     return F.when((F.count(x) >= 2) & (sxx > 0) & (syy > 0), sxy.cast("double") / denom)
+
+
+def keep_when(df, cond: Column, columns: list[str]):
+    """Rows of ``df`` where ``cond`` holds, as a generator rather than a Filter.
+
+    A Filter over parsed columns is pushed below the projection that parses,
+    with the parse expressions copied into the predicate, so a JSON body would
+    be parsed once per reference. Emitting the kept rows from ``inline`` keeps
+    the parse in one projection, evaluated once per row.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in columns])))))

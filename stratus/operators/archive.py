@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import slug, store_slug
+from stratus.functions import keep_when, slug, store_slug
 from stratus.schemas import (
     ARCHIVE_ARRAY_TO_MEASURE,
     ARCHIVE_ARRAYS,
@@ -178,7 +178,11 @@ def latest_archive_payloads(payloads: DataFrame) -> DataFrame:
     ``payload_id``; ``n_accepted`` and ``n_fetched`` count the group's
     accepted and landed responses.
     """
-    checked = archive_payload_validation_with_coords(payloads)
+    return latest_from_checked(archive_payload_validation_with_coords(payloads))
+
+
+def latest_from_checked(checked: DataFrame) -> DataFrame:
+    """Winners from already validated payload metadata (see :func:`latest_archive_payloads`)."""
     winner = F.max(
         F.when(
             F.col("accepted"),
@@ -211,9 +215,10 @@ def archive_payload_validation_with_coords(payloads: DataFrame) -> DataFrame:
     )
 
 
-def winning_payloads(payloads: DataFrame, kind: str | None = None) -> DataFrame:
+def winning_payloads(payloads: DataFrame, kind: str | None = None, winners: DataFrame | None = None) -> DataFrame:
     """The landed rows of winning responses (optionally of one kind)."""
-    winners = latest_archive_payloads(payloads)
+    if winners is None:
+        winners = latest_archive_payloads(payloads)
     if kind is not None:
         winners = winners.where(F.col("kind") == kind)
     source = payloads if kind is None else payloads.where(F.col("kind") == kind)
@@ -235,11 +240,8 @@ def _zipped_rows(checked: DataFrame, kind: str, time_col: F.Column, names: list[
             *[F.get(block[f"m{k}"], i).alias(n) for k, n in enumerate(names)],
         ),
     )
-    return (
-        checked.where(F.col("accepted") & (F.col("kind") == kind))
-        .select("payload_id", "city", "latitude", "longitude", F.inline(zipped))
-        .withColumn("_t", time_col)
-    )
+    rows = F.when(F.col("accepted") & (F.col("kind") == kind), zipped)
+    return checked.select("payload_id", "city", "latitude", "longitude", F.inline(rows)).withColumn("_t", time_col)
 
 
 def parse_daily_payloads(payloads: DataFrame) -> DataFrame:
@@ -272,9 +274,9 @@ def parse_hourly_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def winning_hourly_rows(payloads: DataFrame) -> DataFrame:
+def winning_hourly_rows(payloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Parsed hourly rows of the winning hourly responses only."""
-    return parse_hourly_payloads(winning_payloads(payloads, "hourly"))
+    return parse_hourly_payloads(winning_payloads(payloads, "hourly", winners))
 
 
 # ---------------------------------------------------------------------------
@@ -302,17 +304,18 @@ def hourly_means(hourly_rows: DataFrame) -> DataFrame:
     )
 
 
-def hourly_to_daily_means(payloads: DataFrame) -> DataFrame:
+def hourly_to_daily_means(payloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """UTC-day means of the winning hourly responses, per city and date."""
-    return hourly_means(winning_hourly_rows(payloads))
+    return hourly_means(winning_hourly_rows(payloads, winners))
 
 
-def contributing_windows(payloads: DataFrame) -> DataFrame:
+def contributing_windows(payloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Daily winners whose window also has an hourly winner.
 
     Columns: city, start_date, end_date, payload_id (the daily winner).
     """
-    winners = latest_archive_payloads(payloads)
+    if winners is None:
+        winners = latest_archive_payloads(payloads)
     keys = ["city", "start_date", "end_date"]
     daily = winners.where(F.col("kind") == "daily").select(*keys, "payload_id")
     hourly = winners.where(F.col("kind") == "hourly").select(*keys)
@@ -340,14 +343,20 @@ def daily_history_from(payloads: DataFrame, windows: DataFrame, means: DataFrame
     )
 
 
-def daily_history(payloads: DataFrame) -> DataFrame:
+def daily_history(payloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Refreshed archive history: one row per day of each contributing daily winner.
 
     A window contributes only when it has a winner of both kinds. Hourly means
     of the same city and date fill humidity, pressure and wind (NULL when the
     day has no hourly rows); days found only in hourly data are dropped.
+    Payloads are validated once for the winners (pass ``winners`` to reuse
+    them) and only the winners are parsed again for their rows.
     """
-    return daily_history_from(payloads, contributing_windows(payloads), hourly_to_daily_means(payloads))
+    if winners is None:
+        winners = latest_archive_payloads(payloads)
+    return daily_history_from(
+        payloads, contributing_windows(payloads, winners), hourly_to_daily_means(payloads, winners)
+    )
 
 
 def history_rows_as_store(history: DataFrame) -> DataFrame:
@@ -394,10 +403,12 @@ def replace_windows(store: DataFrame, windows: DataFrame, history: DataFrame) ->
     return kept.unionByName(history_rows_as_store(history))
 
 
-def history_refresh(store: DataFrame, payloads: DataFrame) -> DataFrame:
+def history_refresh(store: DataFrame, payloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """The store with every refreshed archive window replaced by its new daily history."""
-    windows = contributing_windows(payloads)
-    history = daily_history_from(payloads, windows, hourly_to_daily_means(payloads))
+    if winners is None:
+        winners = latest_archive_payloads(payloads)
+    windows = contributing_windows(payloads, winners)
+    history = daily_history_from(payloads, windows, hourly_to_daily_means(payloads, winners))
     return replace_windows(store, windows, history)
 
 
@@ -481,7 +492,7 @@ def archive_revision_diff(payloads: DataFrame) -> DataFrame:
     Elements are matched by equal time text; an absent array counts as all NULL.
     """
     checked = with_archive_checks(payloads)
-    accepted = checked.where(F.col("accepted"))
+    accepted = keep_when(checked, F.col("accepted"), [*WINDOW_KEYS, "payload_id", "fetched_at", "block"])
     groups = (
         accepted.groupBy(*WINDOW_KEYS)
         .agg(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import is_decimal_text, scrub_api_key, slug, store_slug
+from stratus.functions import is_decimal_text, keep_when, scrub_api_key, slug, store_slug
 from stratus.schemas import LIVE_SOURCE, STORE_COLUMNS
 
 # Required leaves of a current-conditions body: (object, key, engine measure).
@@ -95,19 +95,11 @@ def live_rejects(polls: DataFrame) -> DataFrame:
 
 def parse_current_payloads(polls: DataFrame) -> DataFrame:
     """One reading per accepted poll with the six measures and its UTC date."""
-    return (
-        with_live_checks(first_deliveries(polls))
-        .where(F.col("accepted"))
-        .select(
-            "poll_id",
-            "city",
-            "latitude",
-            "longitude",
-            "fetched_at",
-            "landed_at",
-            F.to_date("fetched_at").alias("obs_date"),
-            *READING_MEASURES,
-        )
+    checked = with_live_checks(first_deliveries(polls)).withColumn("obs_date", F.to_date("fetched_at"))
+    return keep_when(
+        checked,
+        F.col("accepted"),
+        ["poll_id", "city", "latitude", "longitude", "fetched_at", "landed_at", "obs_date", *READING_MEASURES],
     )
 
 
@@ -120,17 +112,14 @@ def live_new_rows(polls: DataFrame, store: DataFrame) -> DataFrame:
     """
     readings = (
         with_live_checks(polls)
-        .where(F.col("accepted"))
         .withColumn("_slug", slug("city"))
         .withColumn("_day", F.to_date("fetched_at"))
     )
+    reading = F.struct("landed_at", "fetched_at", "poll_id", "city", "latitude", "longitude", *READING_MEASURES)
     first = (
         readings.groupBy("_slug", "_day")
-        .agg(
-            F.min(
-                F.struct("landed_at", "fetched_at", "poll_id", "city", "latitude", "longitude", *READING_MEASURES)
-            ).alias("_r")
-        )
+        .agg(F.min(F.when(F.col("accepted"), reading)).alias("_r"))
+        .where(F.col("_r").isNotNull())
     )
     store_keys = store.select(store_slug("file_name").alias("_slug"), F.col("time").alias("_day"))
     fresh = first.join(store_keys, ["_slug", "_day"], "left_anti")

@@ -31,10 +31,14 @@ def refresh_store(spark: SparkSession, store_path: str, payloads: DataFrame, rej
     Rejected payloads go to ``rejects_path`` (without body or error text).
     Cities without a contributing window are left untouched.
     """
+    # Validate every payload once; the small metadata result feeds the rejects,
+    # the winners and the windows, and only winners are parsed again for rows.
+    checked = archive.archive_payload_validation_with_coords(payloads).checkpoint(eager=True)
     if rejects_path:
-        archive.archive_rejects(payloads).write.mode("append").parquet(rejects_path)
-    windows = archive.contributing_windows(payloads).checkpoint(eager=True)
-    history = archive.daily_history_from(payloads, windows, archive.hourly_to_daily_means(payloads))
+        checked.where(~F.col("accepted")).drop("latitude", "longitude").write.mode("append").parquet(rejects_path)
+    winners = archive.latest_from_checked(checked).checkpoint(eager=True)
+    windows = archive.contributing_windows(payloads, winners)
+    history = archive.daily_history_from(payloads, windows, archive.hourly_to_daily_means(payloads, winners))
     new_rows = archive.history_rows_as_store(history)
     return replace_archive_partitions(spark, store_path, windows, new_rows)
 
@@ -51,7 +55,7 @@ def replace_archive_partitions(spark: SparkSession, store_path: str, windows: Da
     staged.select(*STORE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "source", "file_name"
     ).parquet(store_path)
-    return new_rows.count()
+    return staged.count()
 
 
 def _as_history(store_rows: DataFrame) -> DataFrame:

@@ -25,12 +25,27 @@ def cities(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "cities")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    JSON parsing is the costly step on the payload tables. A large landed
+    table already scans as many splits and is left as it is; a table small
+    enough to arrive in a handful of splits is round-robin repartitioned so
+    the parse uses every core. The decision is made from the planned partition
+    count, without reading data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def archive_payloads(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, "archive_payloads")
+    return spread_small_scan(read_table(spark, table_dir, "archive_payloads"))
 
 
 def current_payloads(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, "current_payloads")
+    return spread_small_scan(read_table(spark, table_dir, "current_payloads"))
 
 
 def history_store(spark: SparkSession, table_dir: str) -> DataFrame:

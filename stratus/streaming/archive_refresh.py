@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from stratus.functions import keep_when
 from stratus.operators import archive
 from stratus.plans.storage import replace_archive_partitions
 from stratus.schemas import ARCHIVE_PAYLOAD_SCHEMA
@@ -38,7 +39,7 @@ def refresh_batch(batch: DataFrame, store_path: str, log_path: str, rejects_path
     if rejects_path:
         archive.archive_rejects(batch).write.mode("append").parquet(rejects_path)
     checked = archive.with_archive_checks(batch)
-    accepted = checked.where(F.col("accepted")).select(*PAYLOAD_COLUMNS)
+    accepted = keep_when(checked, F.col("accepted"), PAYLOAD_COLUMNS)
     log = _read_log(spark, log_path)
     keys = archive.WINDOW_KEYS
     rank = F.struct("fetched_at", "payload_id")
