@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import chat_template, decontamination, line_dedup, packing, quality_model, text_outliers, url_trust
+from stratus.llm import chat_template, decontamination, jaccard_join, line_dedup, packing, quality_model, text_outliers, url_trust
 from stratus.llm.tables import text_table
 
 
@@ -46,3 +46,8 @@ def judged_urls(spark: SparkSession, table_dir: str) -> DataFrame:
 def judged_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Reject documents that fail the base rules or are outliers for their language and source."""
     return text_outliers.judge_texts(text_table(spark, table_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Group documents that are near copies of each other."""
+    return jaccard_join.similar_documents(text_table(spark, table_dir, "documents"))
