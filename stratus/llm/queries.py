@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import chat_template, decontamination, jaccard_join, line_dedup, packing, quality_model, text_outliers, url_trust
+from stratus.llm import chat_template, decontamination, jaccard_join, line_dedup, main_text, packing, quality_model, text_outliers, url_trust
 from stratus.llm.tables import text_table
 
 
@@ -51,3 +51,8 @@ def judged_texts(spark: SparkSession, table_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Group documents that are near copies of each other."""
     return jaccard_join.similar_documents(text_table(spark, table_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return main_text.extract_main_text(text_table(spark, table_dir, "pages"))
