@@ -27,8 +27,10 @@ WORDS = 5
 BUCKETS = 1 << 16
 #: Sets compared by one task at a time; larger blocks are split.
 BLOCK_SETS = 512
+#: Sets that one task holds at a time, of many small blocks or a few large ones.
+TASK_SETS = 2048
 
-LINKS = "a binary, b binary"
+LINKS = "a bigint, b bigint"
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -76,64 +78,78 @@ def document_sets(documents: DataFrame, counts: np.ndarray, words: int = WORDS)
         describe, "doc_id bigint, n_shingles bigint, set_id binary, prefix array<bigint>")
 
 
-def candidate_blocks(classes: DataFrame) -> DataFrame:
-    """(block, set_id, doc_id): sets that share a prefix shingle, under the smallest set that has it."""
-    postings = classes.select("set_id", "doc_id", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last")).where("block != last")
-    return postings.join(shared, "shingle").select("block", "set_id", "doc_id").distinct()
+def candidate_blocks(prefixes: DataFrame) -> DataFrame:
+    """(block, class_id): sets that share a prefix shingle, under the smallest class that has it."""
+    postings = prefixes.select("class_id", F.explode("prefix").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.min("class_id").alias("block"), F.max("class_id").alias("last")).where("block != last")
+    return postings.join(shared.drop("last"), "shingle").select("block", "class_id").distinct()
 
 
 def _tree_links(words: int):
-    """Links within one part of a block; rows that ask are compared with all rows, others only stand in the tree."""
+    """Links within each part of each block; rows that ask are compared with all rows, others only stand in the tree."""
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["asks", "set_id"], ascending=[False, True], kind="stable").drop_duplicates("set_id")
-        sets = [shingle_set(t, words) for t in rows["text"]]
-        # A doc_id may stand for several texts; only the one that was asked for has this set.
-        right = [i for i, (s, name) in enumerate(zip(sets, rows["set_id"], strict=True)) if set_id(s) == bytes(name)]
-        names, asks = rows["set_id"].iloc[right].tolist(), rows["asks"].iloc[right].to_numpy()
-        found = list(SetTree([sets[i] for i in right]).links(np.flatnonzero(asks).tolist())) if len(right) > 1 else []
-        return pd.DataFrame({"a": [names[i] for i, _ in found], "b": [names[j] for _, j in found]}, columns=["a", "b"], dtype=object)
+        sets: dict[int, np.ndarray] = {}
+        for name, expected, text in zip(rows["class_id"], rows["set_id"], rows["text"], strict=True):
+            # A doc_id may stand for several texts; only the one that was asked for has this set.
+            if name not in sets and set_id(own := shingle_set(text, words)) == bytes(expected):
+                sets[name] = own
+        rows = rows.drop(columns=["text", "set_id"]).drop_duplicates().sort_values(["asks", "class_id"], ascending=[False, True])
+        found: list[tuple[int, int]] = []
+        for _, part in rows.groupby(["block", "group", "part"], sort=False):
+            names, asks = part["class_id"].to_numpy(), part["asks"].to_numpy()
+            tree = SetTree([sets[n] for n in names])
+            found += [(names[i], names[j]) for i, j in tree.links(np.flatnonzero(asks).tolist())]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     return links
 
 
-def block_links(parts: DataFrame, documents: DataFrame, words: int = WORDS) -> DataFrame:
-    """Compare the sets of each (block, part); ``parts`` has block, part, set_id, doc_id and asks."""
+def block_links(parts: DataFrame, classes: DataFrame, documents: DataFrame, words: int = WORDS) -> DataFrame:
+    """(a, b) links within each part of ``parts`` (block, group, part, class_id, asks), many parts a task."""
+    parts = settle(parts, "block-parts")
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return parts.join(texts, "doc_id").groupBy("block", "part").applyInPandas(_tree_links(words), LINKS)
+    tasks = max(1, parts.count() // TASK_SETS)
+    rows = parts.join(classes, "class_id").join(texts, "doc_id").drop("doc_id")
+    dealt = rows.withColumn("task", F.pmod(F.xxhash64("block", "group", "part"), F.lit(tasks)))
+    return settle(dealt.groupBy("task").applyInPandas(_tree_links(words), LINKS), "set-links")
 
 
-def set_links(classes: DataFrame, documents: DataFrame, words: int = WORDS) -> DataFrame:
+def set_links(classes: DataFrame, prefixes: DataFrame, documents: DataFrame, words: int = WORDS) -> DataFrame:
     """(a, b) links between different sets; together they join all sets that similar pairs join.
 
+    ``classes`` has class_id, set_id and a doc_id that has this set;
+    ``prefixes`` has class_id and prefix.
+
     A block of more than :data:`BLOCK_SETS` sets is dealt into parts, each with
     the set that names the block. What that set does not link is then compared
     with every other part, so no pair of the block is left out.
     """
-    blocks = settle(candidate_blocks(classes), "similar-blocks")
-    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    members = blocks.join(sizes, "block").withColumn("part", part)
-    in_every = F.when(F.col("set_id") == F.col("block"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    first = settle(block_links(members.withColumn("part", F.explode(in_every)).withColumn("asks", F.lit(True)), documents, words), "set-links")
+    blocks = settle(candidate_blocks(prefixes), "similar-blocks")
+    count = lambda rows, name: rows.groupBy("block").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).cast("int").alias(name))
+    deal = lambda parts, seed: F.pmod(F.xxhash64("class_id", F.lit(seed)), F.col(parts)).cast("int")
+    members = blocks.join(count(blocks, "parts"), "block").withColumn("part", deal("parts", 0))
+    in_every = F.when(F.col("class_id") == F.col("block"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    columns = ["block", "group", "part", "class_id", "asks"]
+    first = block_links(members.withColumns({"part": F.explode(in_every), "group": F.lit(0), "asks": F.lit(True)}).select(columns),
+                        classes, documents, words)
 
     split = settle(members.where("parts > 1"), "split-blocks")
     if split.isEmpty():
         return first
     roots = connected_components(first)
-    mine, named = roots.select(F.col("node").alias("set_id"), "root"), roots.select(F.col("node").alias("block"), F.col("root").alias("block_root"))
-    loose = split.join(mine, "set_id", "left").join(named, "block", "left").where(
-        F.coalesce(F.col("root") != F.col("block_root"), F.lit(True)) & (F.col("set_id") != F.col("block")))
-    loose = settle(loose.select("block", "set_id", "doc_id", "parts"), "loose-sets")
+    mine, named = (roots.select(F.col("node").alias(key), F.col("root").alias(root)) for key, root in (("class_id", "root"), ("block", "block_root")))
+    loose = split.join(mine, "class_id", "left").join(named, "block", "left").where(
+        F.coalesce(F.col("root") != F.col("block_root"), F.lit(True)) & (F.col("class_id") != F.col("block")))
+    loose = settle(loose.select("block", "class_id", "parts"), "loose-sets")
     # Loose sets ask in groups of bounded size, each group against each part.
-    groups = loose.groupBy("block").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).cast("int").alias("groups"))
-    asking = loose.join(groups, "block").withColumn("group", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("groups")).cast("int"))
-    asking = asking.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "block", F.struct("group", "other").alias("part"), "set_id", "doc_id", F.lit(True).alias("asks"))
-    asked = split.join(groups, "block").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).select(
-        "block", F.struct("group", F.col("part").alias("other")).alias("part"), "set_id", "doc_id", F.lit(False).alias("asks"))
-    return first.unionByName(settle(block_links(asking.unionByName(asked), documents, words), "set-links"))
+    groups = count(loose, "groups")
+    asking = loose.join(groups, "block").withColumns({"group": deal("groups", 1), "asks": F.lit(True)})
+    asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    asked = split.join(groups, "block").withColumns({"group": F.explode(F.sequence(F.lit(0), F.col("groups") - 1)), "asks": F.lit(False)})
+    # A set that asks its own part is in it already.
+    pairs = asking.select(columns).unionByName(asked.select(columns)).groupBy("block", "group", "part", "class_id").agg(F.max("asks").alias("asks"))
+    return first.unionByName(block_links(pairs, classes, documents, words))
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS) -> DataFrame:
@@ -146,11 +162,12 @@ def similar_documents(documents: DataFrame, words: int = WORDS) -> DataFrame:
     """
     sets = settle(document_sets(documents, shingle_counts(documents, words), words), "document-sets")
     known = sets.where("set_id is not null and doc_id is not null")
-    firsts = settle(known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set-classes")
-    classes = known.join(firsts, ["set_id", "doc_id"]).dropDuplicates(["set_id"])
-    roots = connected_components(set_links(classes, documents, words))
-    rooted = firsts.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
+    firsts = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    firsts = settle(firsts.withColumn("class_id", F.monotonically_increasing_id()), "set-classes")
+    prefixes = known.join(firsts, ["set_id", "doc_id"]).select("class_id", "prefix")
+    roots = connected_components(set_links(firsts, prefixes, documents, words))
+    rooted = firsts.join(roots, F.col("class_id") == F.col("node"), "left").select(
+        "set_id", "doc_id", F.coalesce("root", "class_id").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     components = rooted.join(smallest, "root").select("set_id", "component_id")
     return sets.select("doc_id", "n_shingles", "set_id").join(components, "set_id", "left").select(
