@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.session import apply_job_conf, new_run_dir
 from stratus.sources.tables import read_table
 
+#: Spark's setting to delete shuffle files when a query ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """One landed table, after the session has the settings and the package the operators need."""
@@ -18,8 +21,14 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.
 
     The written table cuts the lineage: later steps reread it instead of
-    recomputing it, also after an executor is lost.
+    recomputing it, also after an executor is lost. The shuffle files behind it
+    are deleted with the write, so a job of many steps needs the disk of one.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_run_dir(spark, label), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
