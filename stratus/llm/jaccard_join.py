@@ -9,6 +9,7 @@ equal sets are one class and take part once.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -90,11 +91,11 @@ def _tree_links(words: int):
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         sets: dict[int, np.ndarray] = {}
-        for name, expected, text in zip(rows["class_id"], rows["set_id"], rows["text"], strict=True):
+        for name, expected, packed in zip(rows["class_id"], rows["set_id"], rows["packed"], strict=True):
             # A doc_id may stand for several texts; only the one that was asked for has this set.
-            if name not in sets and set_id(own := shingle_set(text, words)) == bytes(expected):
+            if name not in sets and set_id(own := shingle_set(zlib.decompress(packed).decode(), words)) == bytes(expected):
                 sets[name] = own
-        rows = rows.drop(columns=["text", "set_id"]).drop_duplicates().sort_values(["asks", "class_id"], ascending=[False, True])
+        rows = rows.drop(columns=["packed", "set_id"]).drop_duplicates().sort_values(["asks", "class_id"], ascending=[False, True])
         found: list[tuple[int, int]] = []
         for _, part in rows.groupby(["block", "group", "part"], sort=False):
             names, asks = part["class_id"].to_numpy(), part["asks"].to_numpy()
@@ -105,12 +106,22 @@ def _tree_links(words: int):
     return links
 
 
+def packed_texts(documents: DataFrame) -> DataFrame:
+    """(doc_id, packed): texts compressed for the way to their blocks, which takes most of the job's disk."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [zlib.compress((t.as_py() or "").encode(), 3) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, "doc_id bigint, packed binary")
+
+
 def block_links(parts: DataFrame, classes: DataFrame, documents: DataFrame, words: int = WORDS) -> DataFrame:
     """(a, b) links within each part of ``parts`` (block, group, part, class_id, asks), many parts a task."""
     parts = settle(parts, "block-parts")
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     tasks = max(1, parts.count() // TASK_SETS)
-    rows = parts.join(classes, "class_id").join(texts, "doc_id").drop("doc_id")
+    rows = parts.join(classes, "class_id").join(packed_texts(documents), "doc_id").drop("doc_id")
     dealt = rows.withColumn("task", F.pmod(F.xxhash64("block", "group", "part"), F.lit(tasks)))
     return settle(dealt.groupBy("task").applyInPandas(_tree_links(words), LINKS), "set-links")
 
