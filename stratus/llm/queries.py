@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import chat_template, decontamination, jaccard_join, line_dedup, main_text, packing, quality_model, text_outliers, url_trust
+from stratus.llm import chat_template, decontamination, jaccard_join, line_dedup, main_text, packing, quality_model, repeat_removal, text_outliers, url_trust
 from stratus.llm.tables import text_table
 
 
@@ -56,3 +56,9 @@ def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     return main_text.extract_main_text(text_table(spark, table_dir, "pages"))
+
+
+def removed_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Remove long strings that repeat anywhere, and describe what each document keeps."""
+    kept = repeat_removal.remove_repeats(text_table(spark, table_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
