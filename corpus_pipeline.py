@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.llm import decontamination, line_dedup, packing, quality_model
+from stratus.llm import decontamination, jaccard_join, line_dedup, packing, quality_model
 from stratus.llm.tables import settle, text_table
 
 
@@ -24,6 +24,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return line_dedup.dedup_lines(docs).select(docs.columns)
 
 
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies."""
+    groups = jaccard_join.similar_documents(docs)
+    rest = groups.where("component_id != doc_id").select("doc_id").distinct()
+    return docs.join(rest, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = decontamination.contaminated_documents(docs, text_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
@@ -38,7 +45,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality", keep_quality),
     ("lines", drop_repeated_lines),
-    ("decontamination", drop_benchmark_leaks),
+    ("near copies", keep_one_of_similar),
+    ("benchmark leaks", drop_benchmark_leaks),
     ("packing", pack),
 ]
 
@@ -47,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``; each stage's result is written and read by the next."""
     docs = text_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        docs = settle(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, sf_dir)
