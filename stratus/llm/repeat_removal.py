@@ -28,7 +28,7 @@ SIZE = 400
 PART = 64
 #: Runs compared by one task, and strings that enter the suffix arrays at a time.
 TASK_RUNS = 2048
-BATCH_STRINGS = 1 << 15
+BATCH_STRINGS = 1 << 17
 _BYTES = mix(np.arange(2001, 2257, dtype=np.uint64))
 RUNS = "text_id bigint, name bigint, run_id bigint, start bigint, n bigint, again boolean"
 
