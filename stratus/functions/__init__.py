@@ -5,6 +5,7 @@ from stratus.functions.expressions import (
     clean_double,
     exact_corr_2dp,
     exact_mean,
+    nearest_mean,
     exact_stddev_2dp,
     exact_sum,
     haversine_km,

@@ -55,6 +55,17 @@ def exact_mean(c: Column | str, wide: bool = False) -> Column:
     return F.try_divide(exact_sum(c, wide).cast("double"), F.count(c).cast("double"))
 
 
+def nearest_mean(c: Column | str) -> Column:
+    """The double nearest to the true mean of values with at most six places.
+
+    Sum and count are both scaled to whole numbers, which doubles hold exactly,
+    so only the division rounds. NULL when there are no values.
+    """
+    c, scale = _col(c), 1_000_000
+    whole = (exact_sum(c) * F.lit(scale)).cast("decimal(38,0)").cast("double")
+    return F.try_divide(whole, (F.count(c.try_cast("decimal(18,6)")) * F.lit(scale)).cast("double"))
+
+
 def slug(city: Column | str) -> Column:
     """File slug of a city name: spaces become '_' and letters are lower-cased."""
     return F.lower(F.translate(_col(city), " ", "_"))

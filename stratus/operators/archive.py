@@ -116,7 +116,8 @@ def with_archive_checks(payloads: DataFrame) -> DataFrame:
     """
     kind = F.col("kind")
     parsed = F.from_json(F.col("body"), BODY_DDL)
-    is_object = F.json_object_keys(F.col("body")).isNotNull()
+    # The parser stops at the closing brace, so text after it has to be looked for.
+    is_object = F.json_object_keys(F.col("body")).isNotNull() & F.btrim("body", F.lit(" \t\r\n")).endswith("}")
     df = payloads.withColumn("_object", is_object).withColumn(
         "block", F.when(F.col("_object"), _block(parsed, kind))
     )
@@ -290,15 +291,15 @@ def hourly_means(hourly_rows: DataFrame) -> DataFrame:
     Means skip NULLs and are computed from exact decimal sums; ``n_hours``
     counts rows, NULLs included.
     """
-    from stratus.functions import exact_mean
+    from stratus.functions import nearest_mean
 
     return (
         hourly_rows.withColumn("obs_date", F.to_date("observed_at"))
         .groupBy("city", "obs_date")
         .agg(
-            exact_mean("humidity").alias("humidity"),
-            exact_mean("pressure").alias("pressure"),
-            exact_mean("wind_speed").alias("wind_speed"),
+            nearest_mean("humidity").alias("humidity"),
+            nearest_mean("pressure").alias("pressure"),
+            nearest_mean("wind_speed").alias("wind_speed"),
             F.count(F.lit(1)).alias("n_hours"),
         )
     )
@@ -459,7 +460,7 @@ def hourly_coverage(payloads: DataFrame) -> DataFrame:
 
 def diurnal_hourly_profile(payloads: DataFrame) -> DataFrame:
     """Each city's average day: mean humidity, pressure and wind per UTC hour."""
-    from stratus.functions import exact_mean
+    from stratus.functions import nearest_mean
 
     return (
         winning_hourly_rows(payloads)
@@ -467,9 +468,9 @@ def diurnal_hourly_profile(payloads: DataFrame) -> DataFrame:
         .groupBy("city", "hour")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            exact_mean("humidity").alias("mean_humidity"),
-            exact_mean("pressure").alias("mean_pressure"),
-            exact_mean("wind_speed").alias("mean_wind"),
+            nearest_mean("humidity").alias("mean_humidity"),
+            nearest_mean("pressure").alias("mean_pressure"),
+            nearest_mean("wind_speed").alias("mean_wind"),
         )
     )
 

@@ -48,7 +48,8 @@ def with_live_checks(polls: DataFrame) -> DataFrame:
     array). Numbers sent as JSON strings count as numbers. Precipitation is
     ``rain.1h``, or 0 when rain is absent, null or has no '1h'.
     """
-    top = F.from_json(F.col("body"), "map<string,string>")
+    # The parser stops at the closing brace, so text after it has to be looked for.
+    top = F.when(F.btrim("body", F.lit(" \t\r\n")).endswith("}"), F.from_json(F.col("body"), "map<string,string>"))
     df = polls.withColumn("_top", top)
     objects = {
         name: F.from_json(F.col("_top")[name], "map<string,string>") for name in ("main", "wind", "rain")

@@ -136,7 +136,7 @@ def poll_heavy_hitters(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def city_history_lookup(spark: SparkSession, table_dir: str, city: str = "Orvalenne") -> DataFrame:
-    return store_checks.city_history_lookup(tables.history_store(_ready(spark), table_dir), city)
+    return store_checks.city_history_lookup(tables.read_store_or_empty(_ready(spark), tables.table_path(table_dir, "history_store")), city)
 
 
 def observation_range_checks(spark: SparkSession, table_dir: str) -> DataFrame:

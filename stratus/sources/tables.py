@@ -54,8 +54,13 @@ def history_store(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_store_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    """Read a store written by :func:`stratus.sources.store.write_store`; empty if absent."""
+    """Read a store written by :func:`stratus.sources.store.write_store`; empty if there is none.
+
+    Only a missing path counts as no store; any other fault is raised.
+    """
     try:
         return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], STORE_SCHEMA)
