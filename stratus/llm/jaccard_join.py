@@ -24,8 +24,10 @@ from stratus.llm.shingles import set_id, shingle_set
 from stratus.llm.tables import settle
 
 WORDS = 5
-#: Buckets that shingles are counted in; the counts only set the order.
-BUCKETS = 1 << 16
+#: Buckets that shingles are counted in; the counts only set the order. With more
+#: buckets, passages that many documents share stand out and name fewer blocks.
+BUCKET_BITS = 20
+BUCKETS = 1 << BUCKET_BITS
 #: Sets compared by one task at a time; larger blocks are split.
 BLOCK_SETS = 512
 #: Sets that one task holds at a time, of many small blocks or a few large ones.
@@ -35,7 +37,7 @@ LINKS = "a bigint, b bigint"
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(48)).astype(np.int64)
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def shingle_counts(documents: DataFrame, words: int = WORDS) -> np.ndarray:
@@ -45,14 +47,14 @@ def shingle_counts(documents: DataFrame, words: int = WORDS) -> np.ndarray:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total += np.bincount(_bucket(shingle_set(text.as_py(), words)), minlength=BUCKETS)
+                np.add.at(total, _bucket(shingle_set(text.as_py(), words)), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
     counted = documents.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
-    rows = counted.toPandas()
+    rows = counted.toArrow()
     out = np.zeros(BUCKETS, dtype=np.int64)
-    out[rows["bucket"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
+    out[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return out
 
 

@@ -3,33 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
 from stratus.llm.perfect_hash import mix
 
-#: Odd, so that it has an inverse modulo 2^64.
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-_LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
-_LETTERS[65:91] = _LETTERS[97:123]  # A-Z count as a-z
-_WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
+#: Odd multipliers that tell the places of a shingle's words apart.
 _PLACES = mix(np.arange(1001, 1101, dtype=np.uint64)) | np.uint64(1)
-_powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
-
-
-def _powers_of(base: np.uint64, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        size = max(n, 2 * len(_powers[base]), 1 << 16)
-        _powers[base] = np.concatenate([[np.uint64(1)], np.cumprod(np.full(size - 1, base, np.uint64), dtype=np.uint64)])
-    return _powers[base][:n]
+_SECOND = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash of each word of ``text`` with A-Z lower-cased; words are runs of anything but ASCII white space."""
-    raw = np.frombuffer((text or "").encode(), dtype=np.uint8)
-    edges = np.flatnonzero(np.diff(_WHITE[raw], prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_LETTERS[raw] * _powers_of(BASE, len(raw)), dtype=np.uint64)])
-    return mix((sums[ends] - sums[starts]) * _powers_of(INVERSE, len(raw) + 1)[starts] + (ends - starts).astype(np.uint64))
+    words = (text or "").encode().lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
 def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
@@ -41,11 +27,12 @@ def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
     total = np.full(len(words) - size + 1, size, dtype=np.uint64)
     for k in range(size):
         total += words[k : len(words) - size + 1 + k] * _PLACES[k]
-    return np.unique(mix(total))
+    total = np.sort(mix(total))
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def set_id(hashes: np.ndarray) -> bytes | None:
     """16 bytes that name a set of hashes; None for the empty set."""
     if not len(hashes):
         return None
-    return np.array([mix(hashes).sum(dtype=np.uint64), mix(hashes ^ BASE).sum(dtype=np.uint64)]).tobytes()
+    return np.array([mix(hashes).sum(dtype=np.uint64), mix(hashes ^ _SECOND).sum(dtype=np.uint64)]).tobytes()
