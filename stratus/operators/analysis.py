@@ -20,7 +20,7 @@ HOT_DAY_C = 30.0
 
 
 def _facts_with_dates(star: Star) -> DataFrame:
-    return star.fact.join(star.dim_date.select("date_id", "obs_date", "year", "month", "day"), "date_id")
+    return star.facts.join(star.dim_date.select("date_id", "obs_date", "year", "month", "day"), "date_id")
 
 
 def _null_safe_sd(c: str) -> F.Column:
@@ -45,7 +45,7 @@ def city_heat(star: Star, hot: float = HOT_DAY_C) -> DataFrame:
 
 def city_variability(star: Star) -> DataFrame:
     """Spread of daily mean temperature and rain, mean range and rainy share; most variable ranked 1."""
-    stats = star.fact.groupBy("city_id").agg(
+    stats = star.facts.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("n_facts"),
         _null_safe_sd("temp_mean").alias("sd_temp"),
         _null_safe_sd("precipitation").alias("sd_precip"),
@@ -147,7 +147,7 @@ def measure_summary(star: Star) -> DataFrame:
             F.percentile(m, [0.25, 0.5, 0.75]).alias(f"{m}__q"),
             F.max(m).alias(f"{m}__max"),
         ]
-    stats = star.fact.groupBy("city_id").agg(F.count(F.lit(1)).alias("n"), *aggs)
+    stats = star.facts.groupBy("city_id").agg(F.count(F.lit(1)).alias("n"), *aggs)
     for m in FACT_MEASURES:
         for i, q in enumerate(["q1", "median", "q3"]):
             stats = stats.withColumn(f"{m}__{q}", F.col(f"{m}__q")[i])
@@ -176,7 +176,7 @@ def measure_correlations(star: Star) -> DataFrame:
             F.count(F.when(both, 1)).alias(f"{a}__{b}__n"),
             exact_corr_2dp(a, b).alias(f"{a}__{b}__r"),
         ]
-    stats = star.fact.groupBy("city_id").agg(*aggs)
+    stats = star.facts.groupBy("city_id").agg(*aggs)
     structs = [
         F.struct(
             F.lit(a).alias("measure_a"),
@@ -248,9 +248,9 @@ def seasonal_climate(star: Star) -> DataFrame:
 
 def temperature_histogram(star: Star, width: float = 5.0) -> DataFrame:
     """Facts per city and five-degree band of mean temperature, with their share."""
-    banded = star.fact.withColumn("band", (F.floor(F.col("temp_mean") / width) * width).cast("int"))
+    banded = star.facts.withColumn("band", (F.floor(F.col("temp_mean") / width) * width).cast("int"))
     counts = banded.groupBy("city_id", "band").agg(F.count(F.lit(1)).alias("n_facts"))
-    totals = star.fact.groupBy("city_id").agg(F.count(F.lit(1)).alias("_total"))
+    totals = star.facts.groupBy("city_id").agg(F.count(F.lit(1)).alias("_total"))
     return counts.join(totals, "city_id").select(
         "city_id", "band", "n_facts", (F.col("n_facts") / F.col("_total")).alias("share")
     )

@@ -115,11 +115,12 @@ def with_archive_checks(payloads: DataFrame) -> DataFrame:
     array is allowed.
     """
     kind = F.col("kind")
-    parsed = F.from_json(F.col("body"), BODY_DDL)
     # The parser stops at the closing brace, so text after it has to be looked for.
     is_object = F.json_object_keys(F.col("body")).isNotNull() & F.btrim("body", F.lit(" \t\r\n")).endswith("}")
-    df = payloads.withColumn("_object", is_object).withColumn(
-        "block", F.when(F.col("_object"), _block(parsed, kind))
+    # The body is parsed behind inline(): the optimizer cannot copy the parser into every use.
+    parsed = F.struct(is_object.alias("_object"), F.from_json(F.col("body"), BODY_DDL).alias("_parsed"))
+    df = payloads.select("*", F.inline(F.array(parsed))).withColumn(
+        "block", F.when(F.col("_object"), _block(F.col("_parsed"), kind))
     )
     block = F.col("block")
     time = block["time"]
@@ -142,7 +143,7 @@ def with_archive_checks(payloads: DataFrame) -> DataFrame:
         df.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
         .withColumn("n_elements", F.when(time.isNotNull(), F.size(time)).cast("int"))
-        .drop("_object")
+        .drop("_object", "_parsed")
     )
 
 

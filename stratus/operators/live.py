@@ -28,17 +28,6 @@ READING_MEASURES = ["temp_min", "temp_max", "precipitation", "humidity", "pressu
 POLL_COLUMNS = ["poll_id", "city", "latitude", "longitude", "fetched_at", "landed_at", "status", "body", "error"]
 
 
-def first_deliveries(polls: DataFrame) -> DataFrame:
-    """Each poll_id once, as its earliest-landed delivery."""
-    rest = [c for c in POLL_COLUMNS if c not in ("poll_id", "landed_at")]
-    return (
-        polls.groupBy("poll_id")
-        .agg(F.min(F.struct("landed_at", *rest)).alias("_d"))
-        .select("poll_id", *[F.col(f"_d.{c}").alias(c) for c in POLL_COLUMNS if c != "poll_id"])
-        .select(*POLL_COLUMNS)
-    )
-
-
 def with_live_checks(polls: DataFrame) -> DataFrame:
     """Add ``accepted``, ``reason`` and the six parsed measures to each poll row.
 
@@ -50,11 +39,10 @@ def with_live_checks(polls: DataFrame) -> DataFrame:
     """
     # The parser stops at the closing brace, so text after it has to be looked for.
     top = F.when(F.btrim("body", F.lit(" \t\r\n")).endswith("}"), F.from_json(F.col("body"), "map<string,string>"))
-    df = polls.withColumn("_top", top)
-    objects = {
-        name: F.from_json(F.col("_top")[name], "map<string,string>") for name in ("main", "wind", "rain")
-    }
-    df = df.select("*", *[expr.alias(f"_{name}") for name, expr in objects.items()])
+    # Each level is parsed behind inline(): the optimizer cannot copy the parser into every use.
+    df = polls.select("*", F.inline(F.array(F.struct(top.alias("_top")))))
+    objects = [F.from_json(F.col("_top")[name], "map<string,string>").alias(f"_{name}") for name in ("main", "wind", "rain")]
+    df = df.select("*", F.inline(F.array(F.struct(*objects))))
     present = [
         F.coalesce(F.map_contains_key(F.col(f"_{obj}"), key), F.lit(False)) for obj, key, _ in REQUIRED_FIELDS
     ]
@@ -75,9 +63,25 @@ def with_live_checks(polls: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("reason").isNull())
 
 
+def checked_polls(polls: DataFrame) -> DataFrame:
+    """Each poll_id once, checked and parsed, as its earliest-landed delivery.
+
+    Copies of a poll may differ, and only the first one counts. Bodies are
+    parsed before the copies are compared, so no body is shuffled.
+    """
+    checked = with_live_checks(polls).drop("body", "accepted")
+    rest = [c for c in checked.columns if c not in ("poll_id", "landed_at")]
+    return (
+        checked.groupBy("poll_id")
+        .agg(F.min(F.struct("landed_at", *rest)).alias("_d"))
+        .select("poll_id", "_d.*")
+        .withColumn("accepted", F.col("reason").isNull())
+    )
+
+
 def live_payload_validation(polls: DataFrame) -> DataFrame:
     """One row per distinct poll: accepted or its first failing check, with the key scrubbed."""
-    return with_live_checks(first_deliveries(polls)).select(
+    return checked_polls(polls).select(
         "poll_id",
         "city",
         "fetched_at",
@@ -96,7 +100,7 @@ def live_rejects(polls: DataFrame) -> DataFrame:
 
 def parse_current_payloads(polls: DataFrame) -> DataFrame:
     """One reading per accepted poll with the six measures and its UTC date."""
-    checked = with_live_checks(first_deliveries(polls)).withColumn("obs_date", F.to_date("fetched_at"))
+    checked = checked_polls(polls).withColumn("obs_date", F.to_date("fetched_at"))
     return keep_when(
         checked,
         F.col("accepted"),
@@ -107,12 +111,11 @@ def parse_current_payloads(polls: DataFrame) -> DataFrame:
 def live_new_rows(polls: DataFrame, store: DataFrame) -> DataFrame:
     """Live rows to add to the store: first-landed reading per (slug, day) the store lacks.
 
-    Duplicate deliveries need no separate pass: the earliest delivery of a poll
-    has the smallest ``landed_at`` and the same content, so the per-key minimum
-    already ignores later copies.
+    A poll counts as its first delivery says: one that was rejected then is not
+    let in by a later copy.
     """
     readings = (
-        with_live_checks(polls)
+        checked_polls(polls)
         .withColumn("_slug", slug("city"))
         .withColumn("_day", F.to_date("fetched_at"))
     )
@@ -159,7 +162,7 @@ def current_conditions_latest(polls: DataFrame) -> DataFrame:
 
 def poll_health_hourly(polls: DataFrame) -> DataFrame:
     """Polls, failures, rejects and late arrivals per city and hour of fetch."""
-    checked = with_live_checks(first_deliveries(polls))
+    checked = checked_polls(polls)
     delay = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("fetched_at").cast("timestamp"))
     return (
         checked.withColumn("hour_start", F.date_trunc("hour", "fetched_at").cast("timestamp_ntz"))

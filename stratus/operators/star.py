@@ -10,6 +10,7 @@ unknown sources drop out of the facts. Ids are 1..N by natural key, assigned by
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,14 +88,13 @@ def dim_source(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(SOURCE_ROWS, "source_id bigint, source string, description string")
 
 
-def fact_weather(obs: DataFrame, dates: DataFrame, cities: DataFrame, sources: DataFrame) -> DataFrame:
+def facts_without_id(obs: DataFrame, dates: DataFrame, cities: DataFrame, sources: DataFrame) -> DataFrame:
     """Facts: each observation joined to its date, every row of its city name and its source.
 
     ``temp_mean`` is the rounded midpoint of the rounded extremes and
-    ``rainy_day`` flags precipitation above 0. ``id`` is 1..N ordered by the
-    keys and then the measures.
+    ``rainy_day`` flags precipitation above 0.
     """
-    joined = (
+    return (
         obs.join(dates.select("obs_date", "date_id"), "obs_date")
         .join(cities.select("city", "city_id"), "city")
         .join(F.broadcast(sources.select("source", "source_id")), "source")
@@ -107,19 +107,27 @@ def fact_weather(obs: DataFrame, dates: DataFrame, cities: DataFrame, sources: D
         .withColumn("temp_mean", round2((F.col("temp_min") + F.col("temp_max")) / 2))
         .withColumn("rainy_day", F.when(F.col("precipitation") > 0, 1).otherwise(0).cast("int"))
     )
+
+
+def numbered_facts(facts: DataFrame) -> DataFrame:
+    """The facts with ``id`` 1..N, ordered by the keys and then the measures; this sorts all facts."""
     order = ["city_id", "date_id", "source_id", *MEASURES]
-    return number_rows(joined, order, "id").select(*FACT_COLUMNS)
+    return number_rows(facts, order, "id").select(*FACT_COLUMNS)
 
 
 @dataclass
 class Star:
-    """One consistent build of the star schema."""
+    """One consistent build of the star schema; ``facts`` has no ``id``, ``fact`` is the numbered table."""
 
     observations: DataFrame
     dim_date: DataFrame
     dim_city: DataFrame
     dim_source: DataFrame
-    fact: DataFrame
+    facts: DataFrame
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return numbered_facts(self.facts)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -144,7 +152,7 @@ def build_star(store: DataFrame) -> Star:
     dates = dim_date(obs)
     cities = dim_city(obs)
     sources = dim_source(spark)
-    return Star(obs, dates, cities, sources, fact_weather(obs, dates, cities, sources))
+    return Star(obs, dates, cities, sources, facts_without_id(obs, dates, cities, sources))
 
 
 def fact_fanout_report(obs: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ def _store_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(1).count()
         return True
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

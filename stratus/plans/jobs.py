@@ -197,11 +197,11 @@ def clean_observations(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _star(spark, table_dir).dim_date
+    return star.dim_date(star.clean_observations(tables.history_store(_ready(spark), table_dir)))
 
 
 def dim_city(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _star(spark, table_dir).dim_city
+    return star.dim_city(star.clean_observations(tables.history_store(_ready(spark), table_dir)))
 
 
 def fact_weather(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ def latest_build_dir(spark: SparkSession, out_dir: str) -> str | None:
     """Folder of the most recently committed build, or None when there is none."""
     try:
         commits = spark.read.parquet(f"{out_dir.rstrip('/')}/commits")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = commits.agg(F.max(F.struct("build_id", "path")).alias("m")).first()
     return None if row is None or row["m"] is None else row["m"]["path"]

@@ -18,6 +18,7 @@ from stratus.operators import archive, live
 from stratus.schemas import ARCHIVE_SOURCE, STORE_COLUMNS
 from stratus.session import new_run_dir
 from stratus.sources.store import read_store, write_store
+from stratus.sources.tables import read_or_empty
 
 
 def init_store(store_rows: DataFrame, path: str) -> None:
@@ -25,6 +26,12 @@ def init_store(store_rows: DataFrame, path: str) -> None:
     write_store(store_rows, path, mode="append")
 
 
+def append_rejects(rejects: DataFrame, path: str, id_col: str) -> None:
+    """Add rejected rows to the quarantine table, except those that it holds from an earlier run."""
+    known = read_or_empty(rejects.sparkSession, path, rejects.schema).select(id_col)
+    rejects.join(known, id_col, "left_anti").select(rejects.columns).write.mode("append").parquet(path)
+
+
 def refresh_store(spark: SparkSession, store_path: str, payloads: DataFrame, rejects_path: str | None = None) -> int:
     """Replace the archive rows of every refreshed window; return the number of rows written.
 
@@ -35,7 +42,7 @@ def refresh_store(spark: SparkSession, store_path: str, payloads: DataFrame, rej
     # the winners and the windows, and only winners are parsed again for rows.
     checked = archive.archive_payload_validation_with_coords(payloads).checkpoint(eager=True)
     if rejects_path:
-        checked.where(~F.col("accepted")).drop("latitude", "longitude").write.mode("append").parquet(rejects_path)
+        append_rejects(checked.where(~F.col("accepted")).drop("latitude", "longitude"), rejects_path, "payload_id")
     winners = archive.latest_from_checked(checked).checkpoint(eager=True)
     windows = archive.contributing_windows(payloads, winners)
     history = archive.daily_history_from(payloads, windows, archive.hourly_to_daily_means(payloads, winners))
@@ -82,7 +89,7 @@ def append_live(spark: SparkSession, store_path: str, polls: DataFrame, rejects_
     the store is evaluated once, on the store as it was before this write.
     """
     if rejects_path:
-        live.live_rejects(polls).write.mode("append").parquet(rejects_path)
+        append_rejects(live.live_rejects(polls), rejects_path, "poll_id")
     store = read_store(spark, store_path)
     new_rows = live.live_new_rows(polls, store).drop("poll_id").checkpoint(eager=True)
     n = new_rows.count()

@@ -1,11 +1,10 @@
 """Scan a folder of per-city history CSV files written in more than one column order.
 
 Spark applies a CSV schema by position, so reading files with different
-headers in one pass would put values in the wrong columns. Instead every
-``*.csv`` file directly in the folder is read once as untyped text columns
-together with its file path; the header line of each file (the row whose first
-field is ``time``) gives that file's column order, and each value is then
-picked by header name and typed. Sub-folders and other files are ignored.
+headers in one pass would put values in the wrong columns. Instead a first scan
+finds the header line of each ``*.csv`` file directly in the folder (the line
+whose first field is ``time``), and a second one reads untyped text columns and
+picks each value by header name. Sub-folders and other files are ignored.
 """
 
 from __future__ import annotations
@@ -15,36 +14,38 @@ from pyspark.sql import functions as F
 
 from stratus.schemas import STORE_COLUMNS, STORE_SCHEMA
 
-MAX_COLUMNS = 16
-# Broadcast the per-file header table only while it is known to be small.
-HEADER_BROADCAST_LIMIT = 100_000
-
 
 def read_history_csv_dir(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per data line of every ``*.csv`` file directly in ``folder``."""
-    raw_schema = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
+    """One typed row per data line of every ``*.csv`` file directly in ``folder``.
+
+    Files may have any number of columns in any order after ``time``. A column
+    that a file lacks is NULL in its rows, and unknown columns are ignored.
+    """
+    files = f"{folder.rstrip('/')}/*.csv"
+    path = F.col("_metadata.file_path").alias("_path")
+    lines = spark.read.text(files).select("value", path).where(F.col("value").rlike('^"?time"?(,|$)'))
+    names = F.transform(F.split("value", ","), lambda c: F.btrim(c, F.lit('" \r')))
+    # One row per file: its column names.
+    headers = lines.select("_path", names.alias("_header")).checkpoint(eager=True)
+    width = headers.agg(F.max(F.size("_header"))).first()[0] or 1
+
     raw = (
-        spark.read.schema(raw_schema)
+        spark.read.schema(", ".join(f"c{i} string" for i in range(width)))
         .option("header", False)
         .option("mode", "PERMISSIVE")
-        .csv(f"{folder.rstrip('/')}/*.csv")
-        .select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("_name"))
+        .option("escape", '"')
+        .csv(files)
+        .select(F.array(*[f"c{i}" for i in range(width)]).alias("_cells"), path, F.col("_metadata.file_name").alias("_name"))
     )
-    cells = F.array(*[F.col(f"c{i}") for i in range(MAX_COLUMNS)])
-    is_header = F.col("c0") == F.lit("time")
-    headers = raw.where(is_header).select("_path", cells.alias("_header"))
-    data = raw.where(~is_header | F.col("c0").isNull()).select("_path", "_name", cells.alias("_cells"))
-    n_files = headers.count()
-    headers = F.broadcast(headers) if n_files <= HEADER_BROADCAST_LIMIT else headers
-    joined = data.join(headers, "_path")
+    joined = raw.where(~F.col("_cells")[0].eqNullSafe("time")).join(headers, "_path")
 
     def field(name: str) -> F.Column:
-        return F.element_at(F.col("_cells"), F.array_position(F.col("_header"), F.lit(name)).cast("int"))
-
-    typed = []
-    for f in STORE_SCHEMA.fields:
-        if f.name == "file_name":
-            typed.append(F.try_url_decode(F.col("_name")).alias("file_name"))
-        else:
-            typed.append(field(f.name).try_cast(f.dataType).alias(f.name))
+        return F.get("_cells", F.array_position("_header", F.lit(name)).cast("int") - 1)
+
+    # A plus sign in a file name is itself, not a space.
+    file_name = F.try_url_decode(F.replace("_name", F.lit("+"), F.lit("%2B")))
+    typed = [
+        file_name.alias("file_name") if f.name == "file_name" else field(f.name).try_cast(f.dataType).alias(f.name)
+        for f in STORE_SCHEMA.fields
+    ]
     return joined.select(*typed).select(*STORE_COLUMNS)

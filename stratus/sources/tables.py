@@ -7,6 +7,7 @@ scans get Parquet filter pushdown and column pruning for free.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from stratus.schemas import STORE_COLUMNS, STORE_SCHEMA
@@ -53,14 +54,16 @@ def history_store(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "history_store").select(*STORE_COLUMNS)
 
 
-def read_store_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    """Read a store written by :func:`stratus.sources.store.write_store`; empty if there is none.
-
-    Only a missing path counts as no store; any other fault is raised.
-    """
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet table of a known schema; only a missing path counts as an empty table, other faults are raised."""
     try:
-        return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], STORE_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def read_store_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    """Read a store written by :func:`stratus.sources.store.write_store`; empty if there is none."""
+    return read_or_empty(spark, path, STORE_SCHEMA).select(*STORE_COLUMNS)

@@ -16,23 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from stratus.functions import keep_when
 from stratus.operators import archive
 from stratus.plans.storage import replace_archive_partitions
 from stratus.schemas import ARCHIVE_PAYLOAD_SCHEMA
+from stratus.sources.tables import read_or_empty
 
 PAYLOAD_COLUMNS = [f.name for f in ARCHIVE_PAYLOAD_SCHEMA.fields]
 
 
-def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(ARCHIVE_PAYLOAD_SCHEMA).parquet(log_path)
-    except AnalysisException:
-        return spark.createDataFrame([], ARCHIVE_PAYLOAD_SCHEMA)
-
-
 def refresh_batch(batch: DataFrame, store_path: str, log_path: str, rejects_path: str | None = None) -> None:
     """Apply one batch of landed archive responses to the store."""
     spark = batch.sparkSession
@@ -40,26 +33,28 @@ def refresh_batch(batch: DataFrame, store_path: str, log_path: str, rejects_path
         archive.archive_rejects(batch).write.mode("append").parquet(rejects_path)
     checked = archive.with_archive_checks(batch)
     accepted = keep_when(checked, F.col("accepted"), PAYLOAD_COLUMNS)
-    log = _read_log(spark, log_path)
+    log = read_or_empty(spark, log_path, ARCHIVE_PAYLOAD_SCHEMA)
     keys = archive.WINDOW_KEYS
     rank = F.struct("fetched_at", "payload_id")
     logged_best = log.groupBy(*keys).agg(F.max(rank).alias("_logged"))
     batch_best = accepted.groupBy(*keys).agg(F.max(rank).alias("_best"))
     improved_keys = batch_best.join(logged_best, keys, "left").where(
-        F.col("_logged").isNull() | (F.col("_best") > F.col("_logged"))
+        F.col("_logged").isNull() | (F.col("_best") >= F.col("_logged"))
     )
+    # A winner that is logged already may come from a batch that stopped before
+    # it reached the store, so it is applied again but not logged again.
     improved = (
-        accepted.join(improved_keys.select(*keys, "_best"), keys)
+        accepted.join(improved_keys.select(*keys, "_best", F.col("_logged").eqNullSafe(F.col("_best")).alias("_known")), keys)
         .where(rank == F.col("_best"))
-        .select(*PAYLOAD_COLUMNS)
+        .select(*PAYLOAD_COLUMNS, "_known")
         .checkpoint(eager=True)
     )
     if improved.isEmpty():
         return
-    improved.write.mode("append").parquet(log_path)
+    improved.where(~F.col("_known")).drop("_known").write.mode("append").parquet(log_path)
 
     affected = improved.select("city", "start_date", "end_date").distinct()
-    logged = _read_log(spark, log_path).join(affected, ["city", "start_date", "end_date"], "left_semi")
+    logged = read_or_empty(spark, log_path, ARCHIVE_PAYLOAD_SCHEMA).join(affected, ["city", "start_date", "end_date"], "left_semi")
     winners = archive.latest_archive_payloads(logged)
     winner_rows = logged.join(winners.select("payload_id"), "payload_id", "left_semi")
     windows = archive.contributing_windows(winner_rows)
