@@ -51,9 +51,8 @@ def observation_range_checks(store: DataFrame) -> DataFrame:
     )
 
 
-def split_by_range_checks(store: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing rows in store layout, quarantined rows with their violations)."""
-    checked = observation_range_checks(store)
+def split_by_range_checks(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(passing rows in store layout, quarantined rows with their violations) of checked rows."""
     return checked.where(~F.col("quarantined")).select(*STORE_COLUMNS), checked.where(F.col("quarantined"))
 
 

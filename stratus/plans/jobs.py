@@ -15,7 +15,7 @@ from stratus.operators import analysis, archive, live, models, series, star, sto
 from stratus.plans import star_build, storage
 from stratus.session import apply_job_conf, new_run_dir
 from stratus.sources import tables
-from stratus.sources.store import read_store
+from stratus.sources.store import read_store, write_store
 
 
 def _ready(spark: SparkSession) -> SparkSession:
@@ -23,6 +23,20 @@ def _ready(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _with_quarantine(checked: DataFrame, label: str) -> DataFrame:
+    """Write checked responses, and the rejected ones as a table of their own; return all of them."""
+    run = new_run_dir(checked.sparkSession, label)
+    checked = _written(checked, f"{run}/checked")
+    checked.where("not accepted").write.parquet(f"{run}/quarantine")
+    return checked
+
+
 def _star(spark: SparkSession, table_dir: str) -> star.Star:
     return star.build_star(tables.history_store(_ready(spark), table_dir))
 
@@ -31,11 +45,14 @@ def _star(spark: SparkSession, table_dir: str) -> star.Star:
 
 
 def archive_request_plan(spark: SparkSession, table_dir: str) -> DataFrame:
-    return archive.archive_request_plan(tables.cities(_ready(spark), table_dir))
+    """Write the request table that the fetch job reads, and return it."""
+    plan = archive.archive_request_plan(tables.cities(_ready(spark), table_dir))
+    return _written(plan, new_run_dir(spark, "archive-requests"))
 
 
 def archive_payload_validation(spark: SparkSession, table_dir: str) -> DataFrame:
-    return archive.archive_payload_validation(tables.archive_payloads(_ready(spark), table_dir))
+    """Check every archive response; rejected ones also go to a quarantine table."""
+    return _with_quarantine(archive.archive_payload_validation(tables.archive_payloads(_ready(spark), table_dir)), "archive-checks")
 
 
 def latest_archive_payloads(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -94,7 +111,8 @@ def approx_hourly_wind_quantiles(spark: SparkSession, table_dir: str) -> DataFra
 
 
 def live_payload_validation(spark: SparkSession, table_dir: str) -> DataFrame:
-    return live.live_payload_validation(tables.current_payloads(_ready(spark), table_dir))
+    """Check every poll; rejected ones also go to a quarantine table."""
+    return _with_quarantine(live.live_payload_validation(tables.current_payloads(_ready(spark), table_dir)), "live-checks")
 
 
 def parse_current_payloads(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -140,7 +158,13 @@ def city_history_lookup(spark: SparkSession, table_dir: str, city: str = "Orvale
 
 
 def observation_range_checks(spark: SparkSession, table_dir: str) -> DataFrame:
-    return store_checks.observation_range_checks(tables.history_store(_ready(spark), table_dir))
+    """Check every stored row; passing rows go to a store for the star build, the others to a quarantine table."""
+    run = new_run_dir(_ready(spark), "range-checks")
+    checked = _written(store_checks.observation_range_checks(tables.history_store(spark, table_dir)), f"{run}/checked")
+    passing, quarantined = store_checks.split_by_range_checks(checked)
+    write_store(passing, f"{run}/store")
+    quarantined.write.parquet(f"{run}/quarantine")
+    return checked
 
 
 def missing_dates_report(spark: SparkSession, table_dir: str) -> DataFrame:

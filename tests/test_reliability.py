@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from stratus.operators import live
-from stratus.plans import storage
+from stratus.plans import jobs, storage
 from stratus.schemas import CURRENT_PAYLOAD_SCHEMA, STORE_COLUMNS
 from stratus.session import new_run_dir
 from stratus.sources import tables
@@ -75,3 +75,17 @@ def test_csv_files_with_absent_and_many_columns(spark, tmp_path):
     assert set(rows["meteo_c.csv"].asDict()) == set(STORE_COLUMNS)
     assert (rows["meteo_a+b.csv"]["ville"], rows["meteo_a+b.csv"]["pressure"]) == ('A "x", B', None)
     assert (rows["meteo_c.csv"]["pressure"], rows["meteo_c.csv"]["ville"]) == (1000.0, None)
+
+
+def test_checks_write_their_quarantine_tables(spark, data_root, monkeypatch, tmp_path):
+    monkeypatch.setattr(jobs, "new_run_dir", lambda _, label: f"{tmp_path}/{label}")
+    d = f"{data_root}/odd"
+    for job, label, rejected in [
+        (jobs.archive_payload_validation, "archive-checks", "not accepted"),
+        (jobs.live_payload_validation, "live-checks", "not accepted"),
+        (jobs.observation_range_checks, "range-checks", "quarantined"),
+    ]:
+        checked = job(spark, d)
+        assert spark.read.parquet(f"{tmp_path}/{label}/quarantine").count() == checked.where(rejected).count() > 0
+    assert read_store(spark, f"{tmp_path}/range-checks/store").count() == checked.where("not quarantined").count()
+    assert jobs.archive_request_plan(spark, d).count() == spark.read.parquet(f"{tmp_path}/archive-requests").count()
