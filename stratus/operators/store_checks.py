@@ -241,12 +241,13 @@ def gap_fill_interpolation(store: DataFrame) -> DataFrame:
         missing.withColumn("_missing", F.lit(True)), allowMissingColumns=True
     )
     before = Window.partitionBy("file_name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("file_name").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    # Later days are looked up backwards: a frame up to the end would be computed anew for every row.
+    after = Window.partitionBy("file_name").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
     out = rows
     for m in STORE_MEASURES:
         have = F.when(F.col(m).isNotNull(), F.struct(F.col("_day").alias("d"), F.col(m).alias("v")))
         out = out.withColumn(f"{m}__p", F.last(have, ignorenulls=True).over(before)).withColumn(
-            f"{m}__n", F.first(have, ignorenulls=True).over(after)
+            f"{m}__n", F.last(have, ignorenulls=True).over(after)
         )
     filled = []
     for m in STORE_MEASURES:
