@@ -4,7 +4,9 @@ Every string of 400 bytes is named by the smallest hash among its 64-byte parts,
 so equal strings have equal names wherever they stand. Neighbouring strings of
 one name form a run. Equal runs need no further look: all their strings repeat.
 The bytes of the other runs go, by name, to tasks that compare them with suffix
-arrays.
+arrays. A short passage that very many texts share gives one name to more runs
+than a task should hold; the strings of such a name are hashed one by one and
+counted, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -25,9 +27,11 @@ from stratus.llm.tables import settle
 
 SIZE = 400
 PART = 64
-#: Runs compared by one task, and strings that enter the suffix arrays at a time.
+#: Runs compared by one task, which is also the most that one name may bring there, and strings that enter the suffix arrays at a time.
 TASK_RUNS = 2048
 BATCH_STRINGS = 1 << 17
+#: Strings of a run whose naming part stands in it once.
+RUN_STRINGS = SIZE - PART + 1
 _BYTES = mix(np.arange(2001, 2257, dtype=np.uint64))
 RUNS = "text_id bigint, name bigint, run_id bigint, start bigint, n bigint, again boolean"
 
@@ -57,15 +61,19 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:n], left[width - 1 : width - 1 + n])
 
 
+def _sums(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums over the bytes, and factors that make their differences independent of the place."""
+    data = np.frombuffer(raw, dtype=np.uint8)
+    return np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[data] * _powers_of(BASE, len(raw)), dtype=np.uint64)]), _powers_of(INVERSE, len(raw))
+
+
 def string_runs(raw: bytes) -> tuple[np.ndarray, ...]:
     """(name, run id, start, number of strings, whether a string may repeat within the run) of each run."""
     if len(raw) < SIZE:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, bool))
-    data = np.frombuffer(raw, dtype=np.uint8)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[data] * _powers_of(BASE, len(raw)), dtype=np.uint64)])
-    back = _powers_of(INVERSE, len(raw))
+    sums, back = _sums(raw)
     parts = mix((sums[PART:] - sums[:-PART]) * back[: len(raw) - PART + 1])
-    width = SIZE - PART + 1
+    width = RUN_STRINGS
     names = _least(parts, width)
     starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
     counts = np.diff(starts, append=len(names))
@@ -115,32 +123,64 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["name", "run_id", "low", "high"], dtype=np.int64)
 
 
+def _counted_repeats(pieces: DataFrame) -> DataFrame:
+    """The same ranges as :func:`_repeats`, for names with more runs than one task should hold."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, run_id, packed in zip(batch["name"], batch["run_id"], batch["packed"], strict=True):
+                sums, back = _sums(zlib.decompress(packed.as_py()))
+                n = len(sums) - SIZE
+                hashes = mix((sums[SIZE:] - sums[:-SIZE]) * back[:n]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, name.as_py())), pa.array(np.full(n, run_id.as_py())), pa.array(np.arange(n)), pa.array(hashes)],
+                    ["name", "run_id", "place", "hash"])
+
+    def ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, run_id, places in zip(*batch.columns, strict=True):
+                at = np.sort(places.values.to_numpy())
+                cuts = np.flatnonzero(np.diff(at) > 1) + 1
+                low, high = at[np.concatenate([[0], cuts])], at[np.concatenate([cuts - 1, [len(at) - 1]])] + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(low), name.as_py())), pa.array(np.full(len(low), run_id.as_py())), pa.array(low), pa.array(high)],
+                    ["name", "run_id", "low", "high"])
+
+    strings = pieces.select("name", "run_id", "packed").mapInArrow(hashed, "name bigint, run_id bigint, place bigint, hash bigint")
+    repeated = strings.groupBy("hash").agg(F.count("*").alias("copies")).where("copies > 1").select("hash")
+    found = strings.join(repeated, "hash", "left_semi").groupBy("name", "run_id").agg(F.collect_list("place").alias("places"))
+    return found.mapInArrow(ranges, "name bigint, run_id bigint, low bigint, high bigint")
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(text_id, spans): byte ranges of each text that a repeated string covers; they may overlap."""
     runs = settle(document_runs(documents), "string-runs")
     kinds = settle(runs.groupBy("name", "run_id").agg(
         F.count("*").alias("copies"), F.max("again").alias("again"), F.max("n").alias("n"), F.min(F.struct("text_id", "start")).alias("at")), "run-kinds")
     open_ = F.col("copies") == 1
-    groups = kinds.groupBy("name").agg(F.count("*").alias("kinds"), F.max(open_).alias("open"), F.max("again").alias("again_any"))
-    needed = kinds.join(groups.where("open and (kinds > 1 or again_any)").select("name"), "name")
-    wanted = needed.groupBy("at.text_id").agg(F.collect_list(F.struct("name", "run_id", F.col("at.start").alias("start"), "n")).alias("runs"))
+    groups = kinds.groupBy("name").agg(F.count("*").alias("kinds"), F.max(open_).alias("open"), F.max("again").alias("again_any"),
+                                      (F.sum("n") > TASK_RUNS * RUN_STRINGS).alias("crowded"))
+    needed = kinds.join(groups.where("open and (kinds > 1 or again_any)").select("name", "crowded"), "name")
+    wanted = needed.groupBy("at.text_id").agg(F.collect_list(F.struct("name", "run_id", F.col("at.start").alias("start"), "n", "crowded")).alias("runs"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, own in zip(batch.column(0), batch.column(1), strict=True):
                 raw = zlib.decompress(text.as_py())
-                out += [{"name": r["name"], "run_id": r["run_id"], "n": r["n"],
+                out += [{"name": r["name"], "run_id": r["run_id"], "n": r["n"], "crowded": r["crowded"],
                          "packed": zlib.compress(raw[r["start"] : r["start"] + r["n"] + SIZE - 1], 1)} for r in own.as_py()]
             yield pa.RecordBatch.from_pylist(out, pa.schema(
-                [("name", pa.int64()), ("run_id", pa.int64()), ("n", pa.int64()), ("packed", pa.binary())]))
+                [("name", pa.int64()), ("run_id", pa.int64()), ("n", pa.int64()), ("crowded", pa.bool_()), ("packed", pa.binary())]))
 
     texts = _identified(documents).groupBy("text_id").agg(F.first("packed").alias("packed"))
     pieces = settle(texts.join(wanted, "text_id").select("packed", "runs").mapInArrow(
-        cut, "name bigint, run_id bigint, n bigint, packed binary"), "open-runs")
-    tasks = max(1, pieces.count() // TASK_RUNS)
-    partly = pieces.groupBy(F.pmod(F.xxhash64("name"), F.lit(tasks)).alias("task")).applyInPandas(
+        cut, "name bigint, run_id bigint, n bigint, crowded boolean, packed binary"), "open-runs")
+    compared = pieces.where("not crowded")
+    tasks = max(1, compared.count() // TASK_RUNS)
+    partly = compared.groupBy(F.pmod(F.xxhash64("name"), F.lit(tasks)).alias("task")).applyInPandas(
         _repeats, "name bigint, run_id bigint, low bigint, high bigint")
+    partly = partly.unionByName(_counted_repeats(pieces.where("crowded")))
     partly = partly.join(kinds.where(open_).select("name", "run_id"), ["name", "run_id"])
     whole = kinds.where(~open_).select("name", "run_id", F.lit(0).cast("bigint").alias("low"), F.col("n").alias("high"))
     found = runs.join(settle(whole.unionByName(partly), "repeated-strings"), ["name", "run_id"])

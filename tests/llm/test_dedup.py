@@ -9,6 +9,7 @@ import pytest
 
 from stratus.llm import jaccard_join, line_dedup, repeat_removal
 from stratus.llm.perfect_hash import LineShard
+from tests.llm.conftest import prose
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -61,7 +62,7 @@ def test_near_copies_match_brute_force(documents, texts, monkeypatch, block_sets
     assert Counter(map(tuple, jaccard_join.similar_documents(documents).collect())) == want
 
 
-def test_long_repeats_match_brute_force(documents, texts):
+def long_repeats(texts):
     raws = [(i, (t or "").encode()) for i, t in texts]
     counts = Counter(b[k : k + 400] for _, b in raws for k in range(len(b) - 399))
     want = Counter()
@@ -72,8 +73,30 @@ def test_long_repeats_match_brute_force(documents, texts):
                 gone[k : k + 400] = b"\1" * 400
         spans = len(re.findall(b"\1+", bytes(gone)))
         want[i, bytes(x for x, g in zip(b, gone, strict=True) if not g), len(b), sum(gone), spans] += 1
-    got = Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeat_removal.remove_repeats(documents).collect())
-    assert got == want
+    return want
+
+
+def found_repeats(documents):
+    return Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeat_removal.remove_repeats(documents).collect())
+
+
+def test_long_repeats_match_brute_force(documents, texts):
+    assert found_repeats(documents) == long_repeats(texts)
+
+
+def test_a_passage_in_many_texts_does_not_fill_one_task(spark, monkeypatch):
+    # Made up: one passage in all texts, half of which share more than the passage with one other text.
+    passage = prose(1004, 30)
+    texts = [(k, prose(k // 2 if k < 30 else k, 90) + passage + prose(100 + k // 2 if k < 30 else k, 20) + prose(200 + k, 60)) for k in range(60)]
+    compare, limit = repeat_removal._repeats, 4 * (repeat_removal.SIZE - repeat_removal.PART + 1)
+
+    def bounded(rows):
+        assert rows.groupby("name")["n"].sum().max() <= limit
+        return compare(rows)
+
+    monkeypatch.setattr(repeat_removal, "TASK_RUNS", 4)
+    monkeypatch.setattr(repeat_removal, "_repeats", bounded)
+    assert found_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")) == long_repeats(texts)
 
 
 def test_empty_tables(no_documents):
