@@ -1,9 +1,10 @@
 """Judging urls by host and path rules, and by trust that flows along links.
 
 Hosts with allowed pages are trusted seeds and hosts with blocked pages are
-distrusted seeds. Trust flows along links (personalised PageRank), distrust
-flows against them: who links to a blocked host is suspect. A host that gathers
-clearly more distrust than trust is blocked where no rule speaks.
+distrusted seeds. Trust flows along links (personalised PageRank). Distrust is
+what a walk from the host itself finds: who links mostly to blocked hosts is
+suspect, however many others do the same. A host with clearly more distrust than
+trust is blocked where no rule speaks.
 """
 
 from __future__ import annotations
@@ -74,15 +75,17 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
     """(kind, host, weight): personalised PageRank of both kinds of seeds, in one walk.
 
-    ``seeds`` has kind (trust or distrust), host and weight. Links of kind
-    distrust are reversed. Weight that reaches a host without links ends there,
+    ``seeds`` has kind (trust or distrust), host and weight. A host shares its
+    trust out among the hosts it links to. Distrust goes back to every linking
+    host by the share of that host's own links, so it does not thin out with the
+    number of linking hosts. Weight that reaches a host without links ends there,
     which scales the ranks but keeps their order.
     """
-    both = links.select(F.lit("trust").alias("kind"), "src", "dst", "links").unionByName(
-        links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "links"))
-    totals = both.groupBy("kind", "src").agg(F.sum("links").alias("total"))
-    edges = settle(both.join(totals, ["kind", "src"]).select(
-        "kind", F.col("src").alias("host"), "dst", (F.col("links") / F.col("total") * damping).alias("share")), "host-links")
+    totals = links.groupBy("src").agg(F.sum("links").alias("total"))
+    shares = links.join(totals, "src").select("src", "dst", (F.col("links") / F.col("total") * damping).alias("share"))
+    ways = F.array(F.struct(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("dst")),
+                   F.struct(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("dst")))
+    edges = settle(shares.select(F.inline(ways), "share"), "host-links")
     start = seeds.select("kind", "host", (F.col("weight") * (1 - damping)).alias("weight"))
     ranks = start
     for step in range(1, steps + 1) if not edges.isEmpty() else ():

@@ -27,6 +27,15 @@ def test_url_rules_and_trust(spark):
         9: ("myexample.com", "", None, "allow")}
 
 
+def test_many_hosts_that_link_to_a_blocked_one_are_all_blocked(spark):
+    # Made-up hosts: a farm that links to one blocked host, and a host that does so once among other links.
+    others = "".join(f"<a href='http://other{k}.net/'>" for k in range(9))
+    pages = [(0, "http://spam.com/de/", "")] + [(k, f"http://farm{k}.net/", "<a href='http://spam.com/'>") for k in range(1, 41)]
+    pages.append((99, "http://portal.net/", others + "<a href='http://spam.com/'>"))
+    out = url_trust.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
+    assert {r.page_id for r in out.collect() if r.verdict == "allow"} == {99}
+
+
 def test_text_statistics_and_outliers(documents, no_documents, texts):
     rows = text_outliers.judge_texts(documents).collect()
     assert len(rows) == len(texts) and all(r.kept is False for r in rows if r.base_failed)
