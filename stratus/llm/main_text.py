@@ -2,7 +2,8 @@
 
 Every page names the container that holds most of its prose, as a path of tags
 and classes with numbers taken out. The pages of a host vote on these paths, and
-the text is then taken from the path that won, so one odd page does not mislead.
+the text is then taken from the most voted path that covers the page's own
+container, since a host may have several templates.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.tables import settle
@@ -26,6 +27,13 @@ DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner comment comments disqus replies "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead cookie cookies consent notice notices "
     "newsletter subscribe signup share sharing social related recommended popup modal complementary contentinfo search".split())
+#: Classes that tell how a page is laid out, not what the element is: ``no-sidebar``, ``has-header``.
+_LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without)[-_]\S+", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Most voted paths kept for each host.
+HOST_PATHS = 10
+#: Share of a container's text that an inner path has to hold to stand for it.
+NEARLY_ALL = 0.9
 #: Elements that can be a page's main container, with how much more than its prose each counts.
 CONTAINERS = {"article": 2.0, "main": 1.5, "section": 1.0, "div": 1.0, "td": 1.0, "body": 1.0}
 #: Elements within a line; all others start a new block.
@@ -56,19 +64,20 @@ class Element:
     prose: int = 0
 
 
-def _opened(tag: str, attributes: str, parent: Element, chosen_path: str | None) -> Element:
+def _opened(tag: str, attributes: str, parent: Element, chosen_paths: frozenset[str]) -> Element:
     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if "=" in attributes else {}
-    words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower())) if names else set()
-    dropped = parent.dropped or tag in DROPPED or (tag not in ("article", "main", "body", "html") and not words.isdisjoint(DROPPED_WORDS))
+    words = set(re.split(r"[^a-z]+", _LAYOUT.sub("", " ".join(names.values())).lower())) if names else set()
+    dropped = parent.dropped or tag in DROPPED or (
+        tag not in ("article", "main", "body", "html") and tag not in HEADINGS and not words.isdisjoint(DROPPED_WORDS))
     kind = re.sub(r"\d+", "", names.get("class", "").split()[0]) if names.get("class", "").strip() else ""
     path = f"{parent.path}/{tag}.{kind}" if kind else f"{parent.path}/{tag}"
-    return Element(tag, path, parent.depth + 1, dropped, parent.chosen or path == chosen_path, parent.linked or tag == "a", parent)
+    return Element(tag, path, parent.depth + 1, dropped, parent.chosen or path in chosen_paths, parent.linked or tag == "a", parent)
 
 
-def _walk(page: str, chosen_path: str | None) -> Iterator[tuple[Element, str | None]]:
+def _walk(page: str, chosen_paths: frozenset[str] = frozenset()) -> Iterator[tuple[Element, str | None]]:
     """(element, text inside it) in page order; text is None where a new block begins."""
     # A fragment without tags counts as a body.
-    at, open_ = 0, [Element("body", "", 0, False, chosen_path == "", False, None)]
+    at, open_ = 0, [Element("body", "", 0, False, "" in chosen_paths, False, None)]
     while at < len(page):
         m = _TAG.search(page, at)
         if text := page[at : m.start() if m else len(page)]:
@@ -103,13 +112,13 @@ def _walk(page: str, chosen_path: str | None) -> Iterator[tuple[Element, str | N
             end = _RAW[tag].search(page, at)
             at = end.end() if end else len(page)
             continue
-        open_.append(_opened(tag, m[3], open_[-1], chosen_path))
+        open_.append(_opened(tag, m[3], open_[-1], chosen_paths))
 
 
 def best_path(page: str | None) -> str | None:
     """Path of the container that holds most of the page's prose; of nested ones about equal, the inner one."""
     containers: dict[int, Element] = {}
-    for element, text in _walk(page or "", None):
+    for element, text in _walk(page or ""):
         if text and not element.dropped and not element.linked and (size := len(text.strip())):
             while element is not None:
                 if element.tag in CONTAINERS:
@@ -120,19 +129,30 @@ def best_path(page: str | None) -> str | None:
     return best.path if best else None
 
 
-def text_at(page: str | None, path: str | None) -> str:
-    """All text under ``path`` without menus, adverts and the like: blocks in page order with one space between."""
-    pieces = [" " if text is None else text for element, text in _walk(page or "", path) if element.chosen and not element.dropped]
+def text_at(page: str | None, *paths: str | None) -> str:
+    """All text under any of ``paths`` without menus, adverts and the like: blocks in page order with one space between."""
+    pieces = [" " if text is None else text for element, text in _walk(page or "", frozenset(paths)) if element.chosen and not element.dropped]
     return " ".join("".join(pieces).split())
 
 
-def main_text(page: str | None, host_path: str | None) -> str:
-    """Text at the host's path, or at the page's own best container where the page has no text there."""
-    return text_at(page, host_path) or text_at(page, best_path(page))
+def main_text(page: str | None, *host_paths: str | None) -> str:
+    """Text at the first of the host's paths that covers the page's own best container, or nearly all of its text from within.
+
+    If none does, the text at the first path and in the own container is taken, so neither is lost.
+    """
+    own = best_path(page)
+    if own is None:
+        return ""
+    for path in host_paths:
+        if path is not None and (own == path or own.startswith(path + "/")):
+            return text_at(page, path)
+        if path is not None and path.startswith(own + "/") and len(text := text_at(page, path)) >= NEARLY_ALL * len(text_at(page, own)):
+            return text
+    return text_at(page, own, *host_paths[:1])
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """(host, path): the container path that most pages of a host vote for; of equals, the last in order."""
+    """(host, paths): the container paths that most pages of a host vote for, in falling order of votes and path."""
 
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,15 +160,18 @@ def host_paths(pages: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array([best_path(p.as_py()) for p in batch.column(1)], pa.string())], ["host", "path"])
 
     votes = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(vote, "host string, path string")
-    counted = votes.where("path is not null").groupBy("host", "path").agg(F.count("*").alias("votes"))
-    return counted.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path"))
+    counted = votes.where("path is not null and host != ''").groupBy("host", "path").agg(F.count("*").alias("votes"))
+    order = Window.partitionBy("host").orderBy(F.desc("votes"), F.desc("path"))
+    first = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HOST_PATHS)
+    ranked = F.sort_array(F.collect_list(F.struct("place", "path")))
+    return first.groupBy("host").agg(ranked["path"].alias("paths"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``.
 
-    Null and empty pages give an empty text. Pages without a host vote
-    together. Repeated pages vote and are returned each; other columns are
+    Null and empty pages give an empty text. Pages without a host
+    have nothing in common and go by their own container. Repeated pages vote and are returned each; other columns are
     ignored.
     """
     paths = settle(host_paths(pages), "host-paths")
@@ -156,8 +179,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(p.as_py(), path.as_py()) for p, path in zip(batch.column(2), batch.column(3), strict=True)]
+            texts = [main_text(p.as_py(), *(paths.as_py() or ())) for p, paths in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    found = located.select(F.col("page_id").cast("bigint"), "url", "html", "path").mapInArrow(extract, "page_id bigint, url string, text string")
+    found = located.select(F.col("page_id").cast("bigint"), "url", "html", "paths").mapInArrow(extract, "page_id bigint, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("bigint"))

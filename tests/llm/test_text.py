@@ -76,6 +76,19 @@ def test_pages_of_a_host_vote(spark):
     assert {r.page_id: r.text for r in out.collect()} == {**{r[0]: main.strip() for r in rows}, 10: ""}
 
 
+def test_layout_classes_and_headings_are_not_dropped():
+    page = "<body><div class='page no-sidebar has-header'><h2 id='search-methods'>Search methods</h2><p>Long text.</p></div>"
+    assert main_text.main_text(page) == "Search methods Long text."
+
+
+def test_a_host_with_two_templates_loses_no_article(spark):
+    note, article = "short note", "article text " * 30
+    rows = [(k, "http://h.net/", f"<html><body><div><p>{article}</div>") for k in range(3)]  # made-up pages
+    rows += [(k, url, f"<html><body><div>{note}</div><main>{article}</main>") for k, url in ((7, "http://h.net/"), (8, None))]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {r.page_id: r.text for r in out.collect()} == {r[0]: article.strip() for r in rows}
+
+
 def distance(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
