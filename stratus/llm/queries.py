@@ -5,8 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import chat_template, decontamination, jaccard_join, line_dedup, main_text, packing, quality_model, repeat_removal, text_outliers, url_trust
+from stratus.llm import (
+    chat_template,
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    main_text,
+    packing,
+    phrases,
+    quality_model,
+    repeat_removal,
+    text_outliers,
+    token_alignment,
+    url_trust,
+    warc,
+)
 from stratus.llm.tables import text_table
+from stratus.session import new_run_dir
 
 
 def chat_format_digests(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -62,3 +77,20 @@ def removed_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
     """Remove long strings that repeat anywhere, and describe what each document keeps."""
     kept = repeat_removal.remove_repeats(text_table(spark, table_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_archive(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write all pages to web archives, each payload once, and report what the archives hold."""
+    path = new_run_dir(spark, "page-archive")
+    warc.write_warc(warc.page_records(text_table(spark, table_dir, "pages")), path)
+    return warc.archived_pages(spark, path)
+
+
+def mined_phrases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Find the strongest collocations of each language."""
+    return phrases.mine_phrases(text_table(spark, table_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Align the tokens that two tokenizers make of every document."""
+    return token_alignment.align_tokenizers(text_table(spark, table_dir, "documents"))
