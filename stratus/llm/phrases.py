@@ -11,12 +11,12 @@ total of the leaves below its node.
 from __future__ import annotations
 
 import bisect
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from stratus.llm.tables import settle
 #: Longest phrase, which is the depth of the trees.
 DEPTH = 3
 #: Suffixes that one subtree may hold. A group's start is kept by every task, so larger corpora want larger groups.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 #: Bytes of text whose suffixes a task counts together before it sends them on.
 CHUNK_BYTES = 8 << 20
 #: Parts among which the phrases of a language are ranked first.
@@ -119,52 +119,79 @@ def group_starts(prefixes: DataFrame, group_suffixes: int) -> list[tuple[bytes,
     return sorted((r.lang.encode(), *(w.encode() for w in r.prefix)) for r in starts)
 
 
+def pack_leaves(words: list[bytes], rows: np.ndarray, n: np.ndarray) -> bytes:
+    """Leaves of one group, as places in their own list of words, and how often each occurs."""
+    used, places = np.unique(rows, return_inverse=True)
+    numbers = np.concatenate([places.ravel(), n]).astype("<u4")
+    # Equal bytes of all numbers stand together, which packs far better.
+    numbers = numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+    return zlib.compress(len(n).to_bytes(4, "little") + numbers + b" ".join([words[i] for i in used]), 1)
+
+
+def unpack_leaves(packed: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    data = zlib.decompress(packed)
+    size = int.from_bytes(data[:4], "little") * (DEPTH + 1)
+    numbers = np.frombuffer(data, np.uint8, 4 * size, 4).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    numbers = numbers.reshape(DEPTH + 1, -1)
+    return data[4 + 4 * size :].split(b" "), numbers[:DEPTH], numbers[DEPTH]
+
+
 def dealt_leaves(texts: DataFrame, starts: list[tuple[bytes, ...]]) -> DataFrame:
-    """All suffixes, counted chunk by chunk, with the group that holds them."""
+    """All suffixes, counted chunk by chunk: a row for each group that the chunk has suffixes of (group, lang, leaves)."""
 
-    def groups(lang: bytes, words: list[bytes], rows: list[np.ndarray]) -> np.ndarray:
+    def groups(lang: bytes, words: list[bytes], rows: np.ndarray) -> np.ndarray:
         first = np.unique(rows[0])
         low = {int(w): bisect.bisect_right(starts, (lang, words[w])) - 1 for w in first}
         # No word holds the byte 0xff, so this comes after all suffixes of the word.
-        split = {int(w) for w in first if bisect.bisect_right(starts, (lang, words[w], b"\xff")) - 1 > low[int(w)]}
+        split = [w for w, g in low.items() if bisect.bisect_right(starts, (lang, words[w], b"\xff")) - 1 > g]
         table = np.zeros(len(words), np.int64)
         table[list(low)] = list(low.values())
         group = table[rows[0]]
-        for i in np.flatnonzero(np.isin(rows[0], list(split))).tolist() if split else ():
-            group[i] = bisect.bisect_right(starts, (lang, *(words[r[i]] for r in rows))) - 1
+        for i in np.flatnonzero(np.isin(rows[0], split)).tolist():
+            group[i] = bisect.bisect_right(starts, (lang, *(words[w] for w in rows[:, i]))) - 1
         return np.maximum(group, 0)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words, ids in word_chunks(batch):
                 rows, n = counted(list(suffixes(ids)), len(words))
-                names = pa.array(words, pa.binary()).cast(pa.string())
-                columns = [pa.array(groups(lang.encode(), words, rows), pa.int64()), pa.array([lang] * len(n), pa.string())]
-                columns += [names.take(pa.array(r)) for r in rows]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(n, pa.int64())], ["group", "lang", "w1", "w2", "w3", "n"])
+                rows = np.stack(rows)
+                group = groups(lang.encode(), words, rows)
+                order = np.argsort(group, kind="stable")
+                found, at = np.unique(group[order], return_index=True)
+                packed = [pack_leaves(words, rows[:, i], n[i]) for i in np.split(order, at[1:]) if len(i)]
+                columns = [pa.array(found, pa.int64()), pa.array([lang] * len(found), pa.string()), pa.array(packed, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "lang", "leaves"])
 
-    return texts.mapInArrow(run, "group bigint, lang string, w1 string, w2 string, w3 string, n bigint")
+    return texts.mapInArrow(run, "group bigint, lang string, leaves binary")
 
 
-def subtree_nodes(leaves: pa.Table, min_count: int) -> pa.Table:
+def subtree_nodes(dealt: pa.Table, min_count: int) -> pa.Table:
     """Build the subtree of one group and return its nodes with at least ``min_count`` suffixes below them."""
-    n = leaves["n"].to_numpy()
-    node, path, found = np.zeros(len(n), np.int64), [], []
-    for depth, name in enumerate(["lang", "w1", "w2", "w3"]):
-        column = leaves[name].combine_chunks().dictionary_encode()
-        codes, words = column.indices.to_numpy(zero_copy_only=False).astype(np.int64), column.dictionary
-        _, at, node = np.unique(node * len(words) + codes, return_index=True, return_inverse=True)
-        path.append((codes, words))
-        if not depth:
-            continue
-        totals = np.zeros(len(at), np.int64)
-        np.add.at(totals, node, n)
-        at, totals = at[totals >= min_count], totals[totals >= min_count]
-        spelled = [w.take(pa.array(c[at])) for c, w in path]
-        phrase = pc.binary_join_element_wise(*spelled[1:], " ")
-        nodes = pa.table({"lang": spelled[0], "n_words": pa.array(np.full(len(at), depth, np.int32)), "phrase": phrase, "n": totals})
-        found.append(nodes.filter(pc.not_equal(spelled[-1], "")))
-    return pa.concat_tables(found)
+    parts, found = defaultdict(list), []
+    for lang, leaves in zip(dealt["lang"].to_pylist(), dealt["leaves"].to_pylist(), strict=True):
+        parts[lang].append(leaves)
+    for lang, packed in parts.items():
+        places: defaultdict[bytes, int] = defaultdict()
+        places.default_factory = places.__len__
+        places[b""]
+        columns, counts = [], []
+        for words, rows, n in map(unpack_leaves, packed):
+            columns.append(np.fromiter(map(places.__getitem__, words), np.int64, len(words))[rows])
+            counts.append(n)
+        leaves, n, words = np.concatenate(columns, axis=1), np.concatenate(counts), list(places)
+        node = np.zeros(len(n), np.int64)
+        for depth in range(1, DEPTH + 1):
+            word = leaves[depth - 1]
+            _, at, node = np.unique(node * len(words) + word, return_index=True, return_inverse=True)
+            totals = np.zeros(len(at), np.int64)
+            np.add.at(totals, node, n)
+            kept = np.flatnonzero((totals >= min_count) & (word[at] > 0))
+            phrases = [b" ".join([words[w] for w in path]).decode() for path in leaves[:depth, at[kept]].T.tolist()]
+            found += zip([lang] * len(kept), [depth] * len(kept), phrases, totals[kept].tolist())
+    types = [pa.string(), pa.int32(), pa.string(), pa.int64()]
+    columns = zip(*found) if found else [[]] * len(types)
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["lang", "n_words", "phrase", "n"])
 
 
 def phrase_counts(texts: DataFrame, min_count: int, group_suffixes: int) -> tuple[DataFrame, DataFrame]:
