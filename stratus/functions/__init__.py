@@ -10,6 +10,7 @@ from stratus.functions.expressions import (
     exact_sum,
     haversine_km,
     is_decimal_text,
+    json_object,
     keep_when,
     round2,
     scrub_api_key,

@@ -101,6 +101,17 @@ def city_from_file(file_name: Column | str) -> Column:
     return title_case(F.translate(stripped, "_", " "))
 
 
+def json_object(text: Column | str, ddl: str) -> Column:
+    """The text parsed as one JSON object of type ``ddl``; NULL for anything else.
+
+    The parser ignores what follows a complete value. Inside brackets such text
+    is an error, unless it closes the bracket itself, so two kinds are tried.
+    """
+    text = _col(text)
+    whole = F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
+    return F.get(F.when(whole, F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{ddl}>")), F.lit(0))
+
+
 def is_decimal_text(c: Column | str) -> Column:
     """True when the text is a decimal number (JSON number syntax, optional exponent)."""
     return _col(c).rlike(DECIMAL_TEXT)

@@ -15,13 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import keep_when, slug, store_slug
+from stratus.functions import json_object, keep_when, slug, store_slug
 from stratus.schemas import (
     ARCHIVE_ARRAY_TO_MEASURE,
     ARCHIVE_ARRAYS,
     ARCHIVE_SOURCE,
     STORE_COLUMNS,
 )
+from stratus.session import write_once
 
 # History span requested by the daily job, both ends inclusive.
 HISTORY_START = dt.date(2020, 1, 1)
@@ -115,13 +116,9 @@ def with_archive_checks(payloads: DataFrame) -> DataFrame:
     array is allowed.
     """
     kind = F.col("kind")
-    # The parser stops at the closing brace, so text after it has to be looked for.
-    is_object = F.json_object_keys(F.col("body")).isNotNull() & F.btrim("body", F.lit(" \t\r\n")).endswith("}")
     # The body is parsed behind inline(): the optimizer cannot copy the parser into every use.
-    parsed = F.struct(is_object.alias("_object"), F.from_json(F.col("body"), BODY_DDL).alias("_parsed"))
-    df = payloads.select("*", F.inline(F.array(parsed))).withColumn(
-        "block", F.when(F.col("_object"), _block(F.col("_parsed"), kind))
-    )
+    parsed = F.struct(json_object("body", BODY_DDL).alias("_parsed"))
+    df = payloads.select("*", F.inline(F.array(parsed))).withColumn("block", _block(F.col("_parsed"), kind))
     block = F.col("block")
     time = block["time"]
     arrays = [_array(block, kind, i) for i in range(3)]
@@ -132,7 +129,7 @@ def with_archive_checks(payloads: DataFrame) -> DataFrame:
     bad_time = ~F.forall(time, lambda x: _valid_time(kind, x))
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("http_status"))
-        .when(F.col("body").isNull() | ~F.col("_object"), F.lit("bad_json"))
+        .when(F.col("_parsed").isNull(), F.lit("bad_json"))
         .when(block.isNull(), F.lit("missing_block"))
         .when(time.isNull(), F.lit("missing_time"))
         .when(missing_measure, F.lit("missing_measure"))
@@ -143,10 +140,16 @@ def with_archive_checks(payloads: DataFrame) -> DataFrame:
         df.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
         .withColumn("n_elements", F.when(time.isNotNull(), F.size(time)).cast("int"))
-        .drop("_object", "_parsed")
+        .drop("_parsed")
     )
 
 
+def parsed_archive(payloads: DataFrame) -> DataFrame:
+    """All responses, checked and parsed once: a written table with the arrays of accepted ones and no JSON text."""
+    checked = with_archive_checks(payloads).drop("body", "error")
+    return write_once(checked.withColumn("block", F.when(F.col("accepted"), F.col("block"))), "parsed-archive")
+
+
 def archive_payload_validation(payloads: DataFrame) -> DataFrame:
     """One row per landed archive response: accepted or the first failing check."""
     return with_archive_checks(payloads).select(
@@ -217,16 +220,6 @@ def archive_payload_validation_with_coords(payloads: DataFrame) -> DataFrame:
     )
 
 
-def winning_payloads(payloads: DataFrame, kind: str | None = None, winners: DataFrame | None = None) -> DataFrame:
-    """The landed rows of winning responses (optionally of one kind)."""
-    if winners is None:
-        winners = latest_archive_payloads(payloads)
-    if kind is not None:
-        winners = winners.where(F.col("kind") == kind)
-    source = payloads if kind is None else payloads.where(F.col("kind") == kind)
-    return source.join(winners.select("payload_id"), "payload_id", "left_semi")
-
-
 # ---------------------------------------------------------------------------
 # Parsing
 # ---------------------------------------------------------------------------
@@ -248,13 +241,13 @@ def _zipped_rows(checked: DataFrame, kind: str, time_col: F.Column, names: list[
 
 def parse_daily_payloads(payloads: DataFrame) -> DataFrame:
     """One row per day of every accepted daily response, arrays zipped by position."""
+    return daily_rows(with_archive_checks(payloads.where(F.col("kind") == "daily")))
+
+
+def daily_rows(checked: DataFrame) -> DataFrame:
+    """The days of checked and parsed daily responses."""
     names = ["temp_min", "temp_max", "precipitation"]
-    rows = _zipped_rows(
-        with_archive_checks(payloads.where(F.col("kind") == "daily")),
-        "daily",
-        F.col("_t").try_cast("date"),
-        names,
-    )
+    rows = _zipped_rows(checked, "daily", F.col("_t").try_cast("date"), names)
     return rows.select(
         "payload_id", F.col("pos").cast("int"), "city", "latitude", "longitude",
         F.col("_t").alias("obs_date"), *names,
@@ -263,22 +256,28 @@ def parse_daily_payloads(payloads: DataFrame) -> DataFrame:
 
 def parse_hourly_payloads(payloads: DataFrame) -> DataFrame:
     """One row per hour of every accepted hourly response, arrays zipped by position."""
+    return hourly_rows(with_archive_checks(payloads.where(F.col("kind") == "hourly")))
+
+
+def hourly_rows(checked: DataFrame) -> DataFrame:
+    """The hours of checked and parsed hourly responses."""
     names = ["humidity", "pressure", "wind_speed"]
-    rows = _zipped_rows(
-        with_archive_checks(payloads.where(F.col("kind") == "hourly")),
-        "hourly",
-        F.col("_t").try_cast("timestamp_ntz"),
-        names,
-    )
+    rows = _zipped_rows(checked, "hourly", F.col("_t").try_cast("timestamp_ntz"), names)
     return rows.select(
         "payload_id", F.col("pos").cast("int"), "city", "latitude", "longitude",
         F.col("_t").alias("observed_at"), *names,
     )
 
 
-def winning_hourly_rows(payloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def winning_hourly_rows(payloads: DataFrame) -> DataFrame:
     """Parsed hourly rows of the winning hourly responses only."""
-    return parse_hourly_payloads(winning_payloads(payloads, "hourly", winners))
+    parsed = parsed_archive(payloads.where(F.col("kind") == "hourly"))
+    return hourly_rows(of_winners(parsed, latest_from_checked(parsed)))
+
+
+def of_winners(parsed: DataFrame, winners: DataFrame) -> DataFrame:
+    """The responses among ``parsed`` that ``winners`` names."""
+    return parsed.join(winners.select("payload_id"), "payload_id", "left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -306,29 +305,28 @@ def hourly_means(hourly_rows: DataFrame) -> DataFrame:
     )
 
 
-def hourly_to_daily_means(payloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def hourly_to_daily_means(payloads: DataFrame) -> DataFrame:
     """UTC-day means of the winning hourly responses, per city and date."""
-    return hourly_means(winning_hourly_rows(payloads, winners))
+    return hourly_means(winning_hourly_rows(payloads))
 
 
-def contributing_windows(payloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def contributing_windows(winners: DataFrame) -> DataFrame:
     """Daily winners whose window also has an hourly winner.
 
     Columns: city, start_date, end_date, payload_id (the daily winner).
     """
-    if winners is None:
-        winners = latest_archive_payloads(payloads)
     keys = ["city", "start_date", "end_date"]
     daily = winners.where(F.col("kind") == "daily").select(*keys, "payload_id")
     hourly = winners.where(F.col("kind") == "hourly").select(*keys)
     return daily.join(hourly, keys, "left_semi")
 
 
-def daily_history_from(payloads: DataFrame, windows: DataFrame, means: DataFrame) -> DataFrame:
-    """Daily rows of the contributing windows' daily winners, joined to hourly means."""
-    daily_rows = parse_daily_payloads(payloads.join(windows.select("payload_id"), "payload_id", "left_semi"))
+def daily_history_from(parsed: DataFrame, winners: DataFrame) -> DataFrame:
+    """Refreshed archive history (see :func:`daily_history`) of parsed responses and their winners."""
+    means = hourly_means(hourly_rows(of_winners(parsed, winners.where(F.col("kind") == "hourly"))))
+    days = daily_rows(of_winners(parsed, contributing_windows(winners)))
     return (
-        daily_rows.join(means.drop("n_hours"), ["city", "obs_date"], "left")
+        days.join(means.drop("n_hours"), ["city", "obs_date"], "left")
         .select(
             "city",
             "latitude",
@@ -345,20 +343,16 @@ def daily_history_from(payloads: DataFrame, windows: DataFrame, means: DataFrame
     )
 
 
-def daily_history(payloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def daily_history(payloads: DataFrame) -> DataFrame:
     """Refreshed archive history: one row per day of each contributing daily winner.
 
     A window contributes only when it has a winner of both kinds. Hourly means
     of the same city and date fill humidity, pressure and wind (NULL when the
-    day has no hourly rows); days found only in hourly data are dropped.
-    Payloads are validated once for the winners (pass ``winners`` to reuse
-    them) and only the winners are parsed again for their rows.
+    day has no hourly rows); days found only in hourly data are dropped. Each
+    body is parsed once.
     """
-    if winners is None:
-        winners = latest_archive_payloads(payloads)
-    return daily_history_from(
-        payloads, contributing_windows(payloads, winners), hourly_to_daily_means(payloads, winners)
-    )
+    parsed = parsed_archive(payloads)
+    return daily_history_from(parsed, latest_from_checked(parsed))
 
 
 def history_rows_as_store(history: DataFrame) -> DataFrame:
@@ -405,13 +399,11 @@ def replace_windows(store: DataFrame, windows: DataFrame, history: DataFrame) ->
     return kept.unionByName(history_rows_as_store(history))
 
 
-def history_refresh(store: DataFrame, payloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def history_refresh(store: DataFrame, payloads: DataFrame) -> DataFrame:
     """The store with every refreshed archive window replaced by its new daily history."""
-    if winners is None:
-        winners = latest_archive_payloads(payloads)
-    windows = contributing_windows(payloads, winners)
-    history = daily_history_from(payloads, windows, hourly_to_daily_means(payloads, winners))
-    return replace_windows(store, windows, history)
+    parsed = parsed_archive(payloads)
+    winners = latest_from_checked(parsed)
+    return replace_windows(store, contributing_windows(winners), daily_history_from(parsed, winners))
 
 
 # ---------------------------------------------------------------------------

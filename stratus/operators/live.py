@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import is_decimal_text, keep_when, scrub_api_key, slug, store_slug
+from stratus.functions import is_decimal_text, json_object, keep_when, scrub_api_key, slug, store_slug
 from stratus.schemas import LIVE_SOURCE, STORE_COLUMNS
 
 # Required leaves of a current-conditions body: (object, key, engine measure).
@@ -37,8 +37,7 @@ def with_live_checks(polls: DataFrame) -> DataFrame:
     array). Numbers sent as JSON strings count as numbers. Precipitation is
     ``rain.1h``, or 0 when rain is absent, null or has no '1h'.
     """
-    # The parser stops at the closing brace, so text after it has to be looked for.
-    top = F.when(F.btrim("body", F.lit(" \t\r\n")).endswith("}"), F.from_json(F.col("body"), "map<string,string>"))
+    top = json_object("body", "map<string,string>")
     # Each level is parsed behind inline(): the optimizer cannot copy the parser into every use.
     df = polls.select("*", F.inline(F.array(F.struct(top.alias("_top")))))
     objects = [F.from_json(F.col("_top")[name], "map<string,string>").alias(f"_{name}") for name in ("main", "wind", "rain")]
@@ -81,7 +80,12 @@ def checked_polls(polls: DataFrame) -> DataFrame:
 
 def live_payload_validation(polls: DataFrame) -> DataFrame:
     """One row per distinct poll: accepted or its first failing check, with the key scrubbed."""
-    return checked_polls(polls).select(
+    return validation_of_checked(checked_polls(polls))
+
+
+def validation_of_checked(checked: DataFrame) -> DataFrame:
+    """:func:`live_payload_validation` of polls that :func:`checked_polls` has parsed."""
+    return checked.select(
         "poll_id",
         "city",
         "fetched_at",
@@ -93,11 +97,6 @@ def live_payload_validation(polls: DataFrame) -> DataFrame:
     )
 
 
-def live_rejects(polls: DataFrame) -> DataFrame:
-    """Quarantine table of rejected polls (error text scrubbed of API keys)."""
-    return live_payload_validation(polls).where(~F.col("accepted"))
-
-
 def parse_current_payloads(polls: DataFrame) -> DataFrame:
     """One reading per accepted poll with the six measures and its UTC date."""
     checked = checked_polls(polls).withColumn("obs_date", F.to_date("fetched_at"))
@@ -114,8 +113,13 @@ def live_new_rows(polls: DataFrame, store: DataFrame) -> DataFrame:
     A poll counts as its first delivery says: one that was rejected then is not
     let in by a later copy.
     """
+    return new_rows_from_checked(checked_polls(polls), store)
+
+
+def new_rows_from_checked(checked: DataFrame, store: DataFrame) -> DataFrame:
+    """:func:`live_new_rows` of polls that :func:`checked_polls` has parsed."""
     readings = (
-        checked_polls(polls)
+        checked
         .withColumn("_slug", slug("city"))
         .withColumn("_day", F.to_date("fetched_at"))
     )

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from stratus.functions import slug
 from stratus.operators import archive, live
-from stratus.schemas import ARCHIVE_SOURCE, STORE_COLUMNS
-from stratus.session import new_run_dir
+from stratus.schemas import ARCHIVE_SOURCE, STORE_COLUMNS, STORE_SCHEMA
+from stratus.session import write_once
 from stratus.sources.store import read_store, write_store
 from stratus.sources.tables import read_or_empty
 
+#: What the quarantine table keeps of a rejected archive response.
+REJECT_COLUMNS = ["payload_id", *archive.WINDOW_KEYS, "fetched_at", "status", "accepted", "reason"]
+
 
 def init_store(store_rows: DataFrame, path: str) -> None:
     """Create a store at a new ``path`` from rows in store layout."""
@@ -38,30 +41,31 @@ def refresh_store(spark: SparkSession, store_path: str, payloads: DataFrame, rej
     Rejected payloads go to ``rejects_path`` (without body or error text).
     Cities without a contributing window are left untouched.
     """
-    # Validate every payload once; the small metadata result feeds the rejects,
-    # the winners and the windows, and only winners are parsed again for rows.
-    checked = archive.archive_payload_validation_with_coords(payloads).checkpoint(eager=True)
+    parsed = archive.parsed_archive(payloads)
     if rejects_path:
-        append_rejects(checked.where(~F.col("accepted")).drop("latitude", "longitude"), rejects_path, "payload_id")
-    winners = archive.latest_from_checked(checked).checkpoint(eager=True)
-    windows = archive.contributing_windows(payloads, winners)
-    history = archive.daily_history_from(payloads, windows, archive.hourly_to_daily_means(payloads, winners))
-    new_rows = archive.history_rows_as_store(history)
-    return replace_archive_partitions(spark, store_path, windows, new_rows)
+        rejects = parsed.where(~F.col("accepted")).select(*REJECT_COLUMNS)
+        append_rejects(rejects, rejects_path, "payload_id")
+    winners = archive.latest_from_checked(parsed).checkpoint(eager=True)
+    new_rows = archive.history_rows_as_store(archive.daily_history_from(parsed, winners))
+    return replace_archive_partitions(spark, store_path, archive.contributing_windows(winners), new_rows)
 
 
 def replace_archive_partitions(spark: SparkSession, store_path: str, windows: DataFrame, new_rows: DataFrame) -> int:
-    """Rewrite the archive partitions of the cities in ``windows`` with ``new_rows`` merged in."""
+    """Rewrite the archive partitions of the cities in ``windows`` with ``new_rows`` merged in.
+
+    A partition that is left without rows is overwritten too, by a row without
+    values that :func:`stratus.sources.store.read_store` leaves out.
+    """
     store = read_store(spark, store_path)
     touched_files = windows.select(F.concat(F.lit("meteo_"), slug("city"), F.lit(".csv")).alias("file_name")).distinct()
     touched = store.where(F.col("source") == ARCHIVE_SOURCE).join(touched_files, "file_name", "left_semi")
     replaced = archive.replace_windows(touched, windows, _as_history(new_rows))
-    staging = new_run_dir(spark, "store-staging")
-    write_store(replaced, staging, mode="append")
-    staged = read_store(spark, staging)
-    staged.select(*STORE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "source", "file_name"
-    ).parquet(store_path)
+    staged = write_once(replaced, "store-staging")
+    emptied = touched.select("file_name").distinct().join(staged, "file_name", "left_anti")
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in STORE_SCHEMA.fields if f.name not in ("file_name", "source")]
+    blanks = emptied.select("file_name", F.lit(ARCHIVE_SOURCE).alias("source"), *blank).select(*STORE_COLUMNS)
+    # Written first: the store cannot be read by the job that overwrites it.
+    write_store(staged.unionByName(write_once(blanks, "emptied-partitions")), store_path, mode="overwrite")
     return staged.count()
 
 
@@ -88,10 +92,10 @@ def append_live(spark: SparkSession, store_path: str, polls: DataFrame, rejects_
     The new rows are materialised before the append, so the anti-join against
     the store is evaluated once, on the store as it was before this write.
     """
+    checked = write_once(live.checked_polls(polls), "checked-polls")
     if rejects_path:
-        append_rejects(live.live_rejects(polls), rejects_path, "poll_id")
-    store = read_store(spark, store_path)
-    new_rows = live.live_new_rows(polls, store).drop("poll_id").checkpoint(eager=True)
+        append_rejects(live.validation_of_checked(checked).where(~F.col("accepted")), rejects_path, "poll_id")
+    new_rows = write_once(live.new_rows_from_checked(checked, read_store(spark, store_path)).drop("poll_id"), "new-live-rows")
     n = new_rows.count()
     if n:
         write_store(new_rows, store_path, mode="append")

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the job relies on: UTC wall-clock dates, adaptive execution with
 # skew handling, and partial aggregation everywhere (the Spark defaults).
@@ -98,3 +98,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder path for one run of ``label``."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back, for results that are used more than once."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,8 +5,8 @@ responses that became the newest of their (city, kind, window) when they
 arrived, and the store itself. Each micro-batch keeps only responses newer than
 the logged winner of their window (so a late response with an older
 ``fetched_at`` changes nothing), appends them to the log, and re-derives the
-affected windows from the logged winners of both kinds, rewriting only those
-cities' archive partitions. Every step is idempotent, so a replayed batch
+days of the affected windows from all logged winners that cover them, rewriting
+only those cities' archive partitions. Every step is idempotent, so a replayed batch
 leaves the store as it was, and the final store equals a batch refresh over
 all responses.
 """
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratus.functions import keep_when
+from stratus.functions import keep_when, slug
 from stratus.operators import archive
-from stratus.plans.storage import replace_archive_partitions
+from stratus.plans.storage import append_rejects, replace_archive_partitions
 from stratus.schemas import ARCHIVE_PAYLOAD_SCHEMA
 from stratus.sources.tables import read_or_empty
 
@@ -30,7 +30,7 @@ def refresh_batch(batch: DataFrame, store_path: str, log_path: str, rejects_path
     """Apply one batch of landed archive responses to the store."""
     spark = batch.sparkSession
     if rejects_path:
-        archive.archive_rejects(batch).write.mode("append").parquet(rejects_path)
+        append_rejects(archive.archive_rejects(batch), rejects_path, "payload_id")
     checked = archive.with_archive_checks(batch)
     accepted = keep_when(checked, F.col("accepted"), PAYLOAD_COLUMNS)
     log = read_or_empty(spark, log_path, ARCHIVE_PAYLOAD_SCHEMA)
@@ -53,13 +53,17 @@ def refresh_batch(batch: DataFrame, store_path: str, log_path: str, rejects_path
         return
     improved.where(~F.col("_known")).drop("_known").write.mode("append").parquet(log_path)
 
-    affected = improved.select("city", "start_date", "end_date").distinct()
-    logged = read_or_empty(spark, log_path, ARCHIVE_PAYLOAD_SCHEMA).join(affected, ["city", "start_date", "end_date"], "left_semi")
-    winners = archive.latest_archive_payloads(logged)
-    winner_rows = logged.join(winners.select("payload_id"), "payload_id", "left_semi")
-    windows = archive.contributing_windows(winner_rows)
-    means = archive.hourly_means(archive.parse_hourly_payloads(winner_rows))
-    history = archive.daily_history_from(winner_rows, windows, means)
+    # Windows may overlap: those that share days with an improved one give rows to these days too.
+    affected = improved.select(slug("city").alias("_slug"), F.col("start_date").alias("_start"), F.col("end_date").alias("_end")).distinct()
+    log = read_or_empty(spark, log_path, ARCHIVE_PAYLOAD_SCHEMA)
+    shares_days = (F.col("start_date") <= F.col("_end")) & (F.col("end_date") >= F.col("_start"))
+    parsed = archive.parsed_archive(log.join(affected, (slug("city") == F.col("_slug")) & shares_days, "left_semi"))
+    winners = archive.latest_from_checked(parsed).checkpoint(eager=True)
+    is_affected = (slug("city") == F.col("_slug")) & (F.col("start_date") == F.col("_start")) & (F.col("end_date") == F.col("_end"))
+    windows = archive.contributing_windows(winners).join(affected, is_affected, "left_semi")
+    days = archive.covered_dates(windows)
+    history = archive.daily_history_from(parsed, winners)
+    history = history.join(days, (slug("city") == F.col("_slug")) & (F.col("obs_date") == F.col("_time")), "left_semi")
     replace_archive_partitions(spark, store_path, windows, archive.history_rows_as_store(history))
 
 
