@@ -47,16 +47,22 @@ def clean_observations(store: DataFrame, fill: float | None = 0.0) -> DataFrame:
     The city comes from the file name; each measure has NULL and NaN replaced
     by ``fill`` (0 by default, as the original build does; ``None`` keeps them
     missing) and is rounded to two places; coordinates get the same fill
-    without rounding. No row is dropped.
+    without rounding. No row is dropped. If the store has a column
+    ``file_columns``, measures that it doesn't name stay missing: their file
+    never had them.
     """
     def filled(c: str) -> F.Column:
         v = clean_double(c)
         return v if fill is None else F.coalesce(v, F.lit(float(fill)))
 
+    def measure(c: str) -> F.Column:
+        in_file = F.array_contains("file_columns", c) if "file_columns" in store.columns else F.lit(True)
+        return F.when(in_file, round2(filled(c)))
+
     return store.select(
         city_from_file("file_name").alias("city"),
         F.col("time").alias("obs_date"),
-        *[round2(filled(src)).alias(dst) for src, dst in STORE_TO_MEASURE.items()],
+        *[measure(src).alias(dst) for src, dst in STORE_TO_MEASURE.items()],
         "source",
         filled("latitude").alias("latitude"),
         filled("longitude").alias("longitude"),
@@ -65,8 +71,12 @@ def clean_observations(store: DataFrame, fill: float | None = 0.0) -> DataFrame:
 
 def dim_date(obs: DataFrame) -> DataFrame:
     """One row per observed date; ``date_id`` is the dense rank in date order."""
-    dates = obs.select("obs_date").distinct()
-    return number_rows(dates, ["obs_date"], "date_id").select(
+    return with_calendar(number_rows(obs.select("obs_date").distinct(), ["obs_date"], "date_id"))
+
+
+def with_calendar(dates: DataFrame) -> DataFrame:
+    """Numbered dates in the columns of the date dimension."""
+    return dates.select(
         "obs_date",
         "date_id",
         F.year("obs_date").alias("year"),
@@ -155,6 +165,36 @@ def build_star(store: DataFrame) -> Star:
     return Star(obs, dates, cities, sources, facts_without_id(obs, dates, cities, sources))
 
 
+def star_additions(obs: DataFrame, old: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that a written star lacks, by table, for observations that only gained rows since.
+
+    Old rows keep their ids; new ones continue from the largest, in the order
+    that a new build would use. New facts are the difference of the fact tables
+    with repeats counted. Only days of a city with more facts than before are
+    compared.
+    """
+
+    def continued(rows: DataFrame, order: list[str], id_col: str, table: str) -> DataFrame:
+        last = old[table].agg(F.max(id_col)).first()[0] or 0
+        return number_rows(rows, order, id_col).withColumn(id_col, F.col(id_col) + F.lit(last))
+
+    place = ["city", "latitude", "longitude"]
+    new_dates = continued(obs.select("obs_date").subtract(old["dim_date"].select("obs_date")), ["obs_date"], "date_id", "dim_date")
+    new_cities = continued(obs.select(*place).subtract(old["dim_city"].select(*place)), place, "city_id", "dim_city")
+    dates = old["dim_date"].unionByName(with_calendar(new_dates))
+    cities = old["dim_city"].unionByName(new_cities)
+    facts = facts_without_id(obs, dates, cities, old["dim_source"])
+
+    keys, values = ["city_id", "date_id", "source_id"], [c for c in FACT_COLUMNS if c != "id"]
+    before = old["fact_weather"].groupBy(*keys).agg(F.count(F.lit(1)).alias("_before"))
+    grown = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_now")).join(before, keys, "left")
+    grown = grown.where(F.col("_now") > F.coalesce("_before", F.lit(0))).select(*keys)
+    new_facts = facts.join(grown, keys, "left_semi").select(*values).exceptAll(
+        old["fact_weather"].join(grown, keys, "left_semi").select(*values))
+    new_facts = continued(new_facts, [*keys, *MEASURES], "id", "fact_weather").select(*FACT_COLUMNS)
+    return {"dim_date": with_calendar(new_dates), "dim_city": new_cities.select(*place, "city_id"), "fact_weather": new_facts}
+
+
 def fact_fanout_report(obs: DataFrame) -> DataFrame:
     """Per city: observations, coordinate pairs, unknown sources and the facts they yield."""
     known = F.col("source").isin(*KNOWN_SOURCES)

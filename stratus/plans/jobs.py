@@ -9,12 +9,16 @@ shared checkpoint folder of the session.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import analysis, archive, live, models, series, star, store_checks
+from stratus.operators import analysis, archive, comparison, live, models, series, star, store_checks, trends
+from stratus.operators.archive import HISTORY_END
+from stratus.plans import initial_load as loading
 from stratus.plans import star_build, storage
-from stratus.session import apply_job_conf, new_run_dir
-from stratus.sources import tables
+from stratus.session import apply_job_conf, ensure_checkpoint_dir, new_run_dir
+from stratus.sources import replay, tables
 from stratus.sources.store import read_store, write_store
 
 
@@ -85,6 +89,15 @@ def history_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_store(spark, store_path)
 
 
+def initial_load(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Load a new store for the city list from the recorded responses, build its star, and return the store."""
+    spark = _ready(spark)
+    polls_from = HISTORY_END + dt.timedelta(days=1)
+    archive_payloads, current_payloads = tables.archive_payloads(spark, table_dir), tables.current_payloads(spark, table_dir)
+    answer = lambda requests: replay.latest_answers(requests, archive_payloads, current_payloads, polls_from)
+    return loading.initial_load(spark, tables.cities(spark, table_dir), answer, new_run_dir(spark, "initial-load"), polls_from)
+
+
 def missing_archive_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     spark = _ready(spark)
     plan = archive.archive_request_plan(tables.cities(spark, table_dir))
@@ -242,6 +255,17 @@ def build_star(spark: SparkSession, table_dir: str) -> DataFrame:
     return star_build.rebuild_star(spark, tables.history_store(spark, table_dir), new_run_dir(spark, "star"))
 
 
+def star_incremental_update(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Build the star of the landed store, merge the live readings, and add what is new under new ids; return the facts."""
+    spark = _ready(spark)
+    run = new_run_dir(spark, "star-update")
+    storage.init_store(tables.history_store(spark, table_dir), f"{run}/store")
+    star_build.rebuild_star(spark, read_store(spark, f"{run}/store"), f"{run}/star")
+    storage.append_live(spark, f"{run}/store", tables.current_payloads(spark, table_dir), f"{run}/rejects/live")
+    star_build.update_star(spark, read_store(spark, f"{run}/store"), f"{run}/star")
+    return star_build.read_star_table(spark, f"{run}/star", "fact_weather")
+
+
 def star_export_csv(spark: SparkSession, table_dir: str) -> DataFrame:
     spark = _ready(spark)
     built = _star(spark, table_dir)
@@ -347,6 +371,24 @@ def city_climate_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
     return models.city_climate_clusters(_star(spark, table_dir))
 
 
+def climate_trends(spark: SparkSession, table_dir: str) -> DataFrame:
+    return trends.climate_trends(tables.history_store(_ready(spark), table_dir))
+
+
+def climate_breaks(spark: SparkSession, table_dir: str) -> DataFrame:
+    return trends.climate_breaks(tables.history_store(_ready(spark), table_dir))
+
+
+def source_separated_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(_ready(spark))
+    return comparison.source_separated_comparison(tables.history_store(spark, table_dir))
+
+
+def polls_against_archive_hours(spark: SparkSession, table_dir: str) -> DataFrame:
+    spark = _ready(spark)
+    return comparison.polls_against_archive_hours(tables.current_payloads(spark, table_dir), tables.archive_payloads(spark, table_dir))
+
+
 # --- the whole daily job ------------------------------------------------------
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from stratus.operators.star import Star, build_star
+from stratus.operators.star import Star, build_star, clean_observations, star_additions
+from stratus.session import write_once
+from stratus.sources.csv_history import read_history_csv_dir
 
 TABLE_NAMES = ["dim_date", "dim_city", "dim_source", "fact_weather"]
 
@@ -80,6 +82,31 @@ def rebuild_star(spark: SparkSession, store: DataFrame, out_dir: str) -> DataFra
     return spark.createDataFrame(list(counts.items()), "table_name string, n_rows bigint")
 
 
+def update_star(spark: SparkSession, store: DataFrame, out_dir: str) -> dict[str, int]:
+    """Add what the store gained since the last build to the committed tables; return the rows added to each.
+
+    For a store that only grew, as live merges leave it; rebuild the star after
+    an archive refresh. Dimensions are written before the facts that name them,
+    so an update that stopped midway is finished by the next one.
+    """
+    build = latest_build_dir(spark, out_dir)
+    if build is None:
+        return write_star(spark, build_star(store), out_dir)
+    obs = write_once(clean_observations(store), "star-observations")
+    added = {}
+    for name, rows in star_additions(obs, {t: spark.read.parquet(f"{build}/{t}") for t in TABLE_NAMES}).items():
+        rows = write_once(rows, f"new-{name}")
+        added[name] = rows.count()
+        if added[name]:
+            rows.write.mode("append").parquet(f"{build}/{name}")
+    return added
+
+
+def star_from_csv_folder(spark: SparkSession, folder: str, out_dir: str) -> dict[str, int]:
+    """Build and commit the star of a folder of per-city CSV files; a measure that a file lacks stays NULL in its rows."""
+    return write_star(spark, build_star(read_history_csv_dir(spark, folder, with_file_columns=True)), out_dir)
+
+
 def export_star_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the star tables as CSV with the original column names, replacing earlier exports.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import slug
 from stratus.operators import archive, live
+from stratus.plans.compaction import finish_compaction
 from stratus.schemas import ARCHIVE_SOURCE, STORE_COLUMNS, STORE_SCHEMA
 from stratus.session import write_once
 from stratus.sources.store import read_store, write_store
@@ -41,6 +42,7 @@ def refresh_store(spark: SparkSession, store_path: str, payloads: DataFrame, rej
     Rejected payloads go to ``rejects_path`` (without body or error text).
     Cities without a contributing window are left untouched.
     """
+    finish_compaction(spark, store_path)
     parsed = archive.parsed_archive(payloads)
     if rejects_path:
         rejects = parsed.where(~F.col("accepted")).select(*REJECT_COLUMNS)
@@ -92,6 +94,7 @@ def append_live(spark: SparkSession, store_path: str, polls: DataFrame, rejects_
     The new rows are materialised before the append, so the anti-join against
     the store is evaluated once, on the store as it was before this write.
     """
+    finish_compaction(spark, store_path)
     checked = write_once(live.checked_polls(polls), "checked-polls")
     if rejects_path:
         append_rejects(live.validation_of_checked(checked).where(~F.col("accepted")), rejects_path, "poll_id")

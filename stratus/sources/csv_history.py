@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from stratus.schemas import STORE_COLUMNS, STORE_SCHEMA
 
 
-def read_history_csv_dir(spark: SparkSession, folder: str) -> DataFrame:
+def read_history_csv_dir(spark: SparkSession, folder: str, with_file_columns: bool = False) -> DataFrame:
     """One typed row per data line of every ``*.csv`` file directly in ``folder``.
 
     Files may have any number of columns in any order after ``time``. A column
     that a file lacks is NULL in its rows, and unknown columns are ignored.
+    ``with_file_columns`` adds the column names of each row's file as
+    ``file_columns``, which tells an absent column from an empty field.
     """
     files = f"{folder.rstrip('/')}/*.csv"
     path = F.col("_metadata.file_path").alias("_path")
@@ -48,4 +50,5 @@ def read_history_csv_dir(spark: SparkSession, folder: str) -> DataFrame:
         file_name.alias("file_name") if f.name == "file_name" else field(f.name).try_cast(f.dataType).alias(f.name)
         for f in STORE_SCHEMA.fields
     ]
-    return joined.select(*typed).select(*STORE_COLUMNS)
+    extra = [F.col("_header").alias("file_columns")] if with_file_columns else []
+    return joined.select(*typed, *extra).select(*STORE_COLUMNS, *(["file_columns"] if extra else []))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -52,6 +53,10 @@ class Request:
 Transport = Callable[[Request], tuple[int, str | None, str | None]]
 
 
+def _utc_now() -> pd.Timestamp:
+    return pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+
+
 def scrub(text: str | None) -> str | None:
     """Remove the value of every 'appid=' query parameter from a message."""
     if text is None:
@@ -93,8 +98,10 @@ class HttpTransport:
             return 0, None, scrub(f"{type(exc).__name__}: {exc} for url: {url}")
 
 
-def fetch_requests(cities: DataFrame, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END) -> DataFrame:
-    """Archive month windows of both kinds plus one current poll per distinct location."""
+def fetch_requests(
+    cities: DataFrame, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END, poll_date: dt.date | None = None
+) -> DataFrame:
+    """Archive month windows of both kinds plus one current poll per distinct location, dated ``poll_date`` if given."""
     archive = archive_request_plan(cities, start, end).drop("days")
     current = (
         cities.select("city", "latitude", "longitude")
@@ -104,15 +111,21 @@ def fetch_requests(cities: DataFrame, start: dt.date = HISTORY_START, end: dt.da
             "latitude",
             "longitude",
             F.lit("current").alias("kind"),
-            F.lit(None).cast("date").alias("start_date"),
-            F.lit(None).cast("date").alias("end_date"),
+            F.lit(poll_date).cast("date").alias("start_date"),
+            F.lit(poll_date).cast("date").alias("end_date"),
         )
     )
     return archive.unionByName(current)
 
 
 def fetch_payloads(requests: DataFrame, transport: Transport, parallelism: int | None = None) -> DataFrame:
-    """Send every request through ``transport`` in parallel tasks and land the raw responses."""
+    """Send every request through ``transport`` in parallel tasks and land the raw responses.
+
+    A request with a ``sent_at`` (UTC) is held back until then. ``attempt``,
+    ``sent_at`` and the other request columns are returned with the answer.
+    """
+    extra = [c for c in ("attempt", "sent_at") if c in requests.columns]
+    schema = ", ".join([ENVELOPE_SCHEMA, *[f"{c} {requests.schema[c].dataType.simpleString()}" for c in extra]])
     if parallelism:
         requests = requests.repartition(parallelism)
 
@@ -128,6 +141,8 @@ def fetch_payloads(requests: DataFrame, transport: Transport, parallelism: int |
                     None if pd.isna(rec.start_date) else rec.start_date,
                     None if pd.isna(rec.end_date) else rec.end_date,
                 )
+                if "sent_at" in extra:
+                    time.sleep(max(0.0, (rec.sent_at - _utc_now()).total_seconds()))
                 status, body, error = transport(req)
                 out.append(
                     {
@@ -137,12 +152,13 @@ def fetch_payloads(requests: DataFrame, transport: Transport, parallelism: int |
                         "kind": req.kind,
                         "start_date": req.start_date,
                         "end_date": req.end_date,
-                        "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)),
+                        "fetched_at": _utc_now(),
                         "status": int(status),
                         "body": body,
                         "error": scrub(error),
+                        **{c: getattr(rec, c) for c in extra},
                     }
                 )
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in ENVELOPE_SCHEMA.split(", ")])
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
 
-    return requests.mapInPandas(run, ENVELOPE_SCHEMA)
+    return requests.mapInPandas(run, schema)

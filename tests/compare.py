@@ -19,7 +19,7 @@ def duckdb_result(table_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):

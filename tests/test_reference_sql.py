@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from stratus.operators import analysis, archive, live, star, store_checks
+from stratus.operators import analysis, archive, comparison, live, star, store_checks, trends
 from stratus.plans import jobs
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -31,6 +31,9 @@ CASES = {
     "monthly_climate": (jobs.monthly_climate, analysis.MONTHLY_CLIMATE_SQL),
     "yearly_climate": (jobs.yearly_climate, analysis.YEARLY_CLIMATE_SQL),
     "seasonal_climate": (jobs.seasonal_climate, analysis.SEASONAL_CLIMATE_SQL),
+    "climate_trends": (jobs.climate_trends, trends.CLIMATE_TRENDS_SQL),
+    "climate_breaks": (jobs.climate_breaks, trends.CLIMATE_BREAKS_SQL),
+    "source_separated_comparison": (jobs.source_separated_comparison, comparison.SOURCE_SEPARATED_COMPARISON_SQL),
     "temperature_histogram": (jobs.temperature_histogram, analysis.TEMPERATURE_HISTOGRAM_SQL),
 }
 
