@@ -26,7 +26,8 @@ from stratus.llm.tables import settle
 DEPTH = 3
 #: Suffixes that one subtree may hold. A group's start is kept by every task, so larger corpora want larger groups.
 GROUP_SUFFIXES = 1_000_000
-#: Bytes of text whose suffixes a task counts together before it sends them on.
+#: Rows, and bytes of text, whose suffixes a task counts together at most before it sends them on.
+CHUNK_ROWS = 2500
 CHUNK_BYTES = 8 << 20
 #: Parts among which the phrases of a language are ranked first.
 RANK_PARTS = 64
@@ -37,28 +38,30 @@ _MARKS = bytes.maketrans(PIECE_ENDS + b"\t", b"." * len(PIECE_ENDS) + b" ")
 
 
 def word_chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """The words of a batch of (lang, text) rows, language by language.
+    """The words of a batch of (lang, text) rows, part by part and language by language.
 
     Yields the language, the distinct words, and the text as places in that
     list; place 0 is the end of a piece. A-Z are lower-cased.
     """
-    texts = defaultdict(list)
-    for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-        if text:
-            texts["und" if lang is None else lang].append(text.encode())
-    for lang, parts in texts.items():
-        data = b"\n".join(parts).lower().translate(_MARKS)
-        start = 0
-        while start < len(data):
-            cut = data.find(b".", start + CHUNK_BYTES)
-            end = len(data) if cut < 0 else cut
-            places: defaultdict[bytes, int] = defaultdict()
-            places.default_factory = places.__len__
-            places[b"."]
-            words = data[start:end].replace(b".", b" . ").split(b" ")
-            ids = np.fromiter(map(places.__getitem__, filter(None, words)), dtype=np.int64)
-            yield lang, [b"", *list(places)[1:]], np.concatenate([ids, np.zeros(DEPTH, np.int64)])
-            start = end
+    for first in range(0, len(batch), CHUNK_ROWS):
+        part = batch.slice(first, CHUNK_ROWS)
+        texts = defaultdict(list)
+        for lang, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            if text:
+                texts["und" if lang is None else lang].append(text.encode())
+        for lang, parts in texts.items():
+            data = b"\n".join(parts).lower().translate(_MARKS)
+            start = 0
+            while start < len(data):
+                cut = data.find(b".", start + CHUNK_BYTES)
+                end = len(data) if cut < 0 else cut
+                places: defaultdict[bytes, int] = defaultdict()
+                places.default_factory = places.__len__
+                places[b"."]
+                words = data[start:end].replace(b".", b" . ").split(b" ")
+                ids = np.fromiter(map(places.__getitem__, filter(None, words)), dtype=np.int64)
+                yield lang, [b"", *list(places)[1:]], np.concatenate([ids, np.zeros(DEPTH, np.int64)])
+                start = end
 
 
 def suffixes(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
