@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.perfect_hash import mix
+from stratus.llm.rolling_hash import running_sums, string_hashes
 from stratus.llm.suffix_levels import SuffixLevels
 from stratus.llm.tables import settle
 
@@ -32,21 +33,8 @@ TASK_RUNS = 2048
 BATCH_STRINGS = 1 << 17
 #: Strings of a run whose naming part stands in it once.
 RUN_STRINGS = SIZE - PART + 1
-_BYTES = mix(np.arange(2001, 2257, dtype=np.uint64))
 RUNS = "text_id bigint, name bigint, run_id bigint, start bigint, n bigint, again boolean"
 
-#: Odd, so that it has an inverse modulo 2^64.
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-_powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
-
-
-def _powers_of(base: np.uint64, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        size = max(n, 2 * len(_powers[base]), 1 << 16)
-        _powers[base] = np.concatenate([[np.uint64(1)], np.cumprod(np.full(size - 1, base, np.uint64), dtype=np.uint64)])
-    return _powers[base][:n]
-
 
 def text_id(raw: bytes) -> int:
     return xxhash.xxh3_64_intdigest(raw) - (1 << 63)
@@ -61,17 +49,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:n], left[width - 1 : width - 1 + n])
 
 
-def _sums(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Running sums over the bytes, and factors that make their differences independent of the place."""
-    data = np.frombuffer(raw, dtype=np.uint8)
-    return np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[data] * _powers_of(BASE, len(raw)), dtype=np.uint64)]), _powers_of(INVERSE, len(raw))
-
-
 def string_runs(raw: bytes) -> tuple[np.ndarray, ...]:
     """(name, run id, start, number of strings, whether a string may repeat within the run) of each run."""
     if len(raw) < SIZE:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, bool))
-    sums, back = _sums(raw)
+    sums, back = running_sums(raw)
     parts = mix((sums[PART:] - sums[:-PART]) * back[: len(raw) - PART + 1])
     width = RUN_STRINGS
     names = _least(parts, width)
@@ -129,9 +111,8 @@ def _counted_repeats(pieces: DataFrame) -> DataFrame:
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, run_id, packed in zip(batch["name"], batch["run_id"], batch["packed"], strict=True):
-                sums, back = _sums(zlib.decompress(packed.as_py()))
-                n = len(sums) - SIZE
-                hashes = mix((sums[SIZE:] - sums[:-SIZE]) * back[:n]).view(np.int64)
+                hashes = string_hashes(zlib.decompress(packed.as_py()), SIZE).view(np.int64)
+                n = len(hashes)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, name.as_py())), pa.array(np.full(n, run_id.as_py())), pa.array(np.arange(n)), pa.array(hashes)],
                     ["name", "run_id", "place", "hash"])
@@ -146,7 +127,8 @@ def _counted_repeats(pieces: DataFrame) -> DataFrame:
                     [pa.array(np.full(len(low), name.as_py())), pa.array(np.full(len(low), run_id.as_py())), pa.array(low), pa.array(high)],
                     ["name", "run_id", "low", "high"])
 
-    strings = pieces.select("name", "run_id", "packed").mapInArrow(hashed, "name bigint, run_id bigint, place bigint, hash bigint")
+    strings = settle(pieces.select("name", "run_id", "packed").mapInArrow(
+        hashed, "name bigint, run_id bigint, place bigint, hash bigint"), "crowded-strings")
     repeated = strings.groupBy("hash").agg(F.count("*").alias("copies")).where("copies > 1").select("hash")
     found = strings.join(repeated, "hash", "left_semi").groupBy("name", "run_id").agg(F.collect_list("place").alias("places"))
     return found.mapInArrow(ranges, "name bigint, run_id bigint, low bigint, high bigint")

@@ -4,38 +4,36 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Strings copied at a time when two levels are merged.
-MERGED_AT_A_TIME = 1 << 15
+from stratus.llm.rolling_hash import string_hashes
+
+#: Pairs of strings whose bytes are compared at a time.
+COMPARED_AT_A_TIME = 1 << 15
 
 
 class SuffixLevels:
     """Finds strings of ``size`` bytes that start at more than one place, while texts arrive in batches.
 
     A batch gets a suffix array of its own, cut off at ``size`` bytes, and is
-    scanned against the sorted suffixes of each earlier level. Levels of about
-    equal size are then merged, so there are only logarithmically many.
+    scanned against each earlier level. Levels of about equal size are then
+    merged, so there are only logarithmically many. Only equality matters here,
+    so suffixes are ordered by a hash of their first ``size`` bytes instead of
+    by the alphabet; the bytes themselves are compared where hashes are equal.
     """
 
     def __init__(self, size: int) -> None:
         self.size = size
         self.text = b""
-        self.levels: list[np.ndarray] = []  # places in the text, in the order of the strings there
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []  # hashes in rising order, and their places in the text
         self.starts: list[np.ndarray] = []  # by batch: places where a string starts
         self.repeated = np.zeros(0, dtype=bool)  # by place
 
-    def _strings(self, places: np.ndarray) -> np.ndarray:
-        """The strings at some places; only these are copied, a level itself is numbers."""
-        return np.ndarray((max(0, len(self.text) - self.size + 1),), f"S{self.size}", self.text, strides=(1,))[places]
-
-    def _search(self, level: np.ndarray, strings: np.ndarray) -> np.ndarray:
-        """Where each string belongs in a level, before equal ones."""
-        low, high = np.zeros(len(strings), dtype=np.int64), np.full(len(strings), len(level))
-        while (left := np.flatnonzero(low < high)).size:
-            middle = (low[left] + high[left]) // 2
-            less = self._strings(level[middle]) < strings[left]
-            low[left] = np.where(less, middle + 1, low[left])
-            high[left] = np.where(less, high[left], middle)
-        return low
+    def _mark_equal(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Mark the pairs of places where the same string starts."""
+        strings = np.ndarray((max(0, len(self.text) - self.size + 1),), f"S{self.size}", self.text, strides=(1,))
+        for k in range(0, len(a), COMPARED_AT_A_TIME):
+            one, other = a[k : k + COMPARED_AT_A_TIME], b[k : k + COMPARED_AT_A_TIME]
+            same = strings[one] == strings[other]
+            self.repeated[one[same]] = self.repeated[other[same]] = True
 
     def add(self, texts: list[bytes]) -> None:
         """Add a batch of texts; strings never cross from one text to the next."""
@@ -44,22 +42,23 @@ class SuffixLevels:
         self.repeated = np.pad(self.repeated, (0, len(self.text) - len(self.repeated)))
         places = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b - self.size + 1) for a, b in zip(ends, ends[1:], strict=False))])
         self.starts.append(places)
-        strings = self._strings(places)
-        order = np.argsort(strings, kind="stable")
-        strings, places = strings[order], places[order]
-        same = strings[1:] == strings[:-1]
-        self.repeated[places[1:][same]] = self.repeated[places[:-1][same]] = True
-        for level in self.levels:
-            at = np.minimum(self._search(level, strings), len(level) - 1)
-            hit = self._strings(level[at]) == strings
+        if not len(places):
+            return
+        hashes = np.concatenate([string_hashes(t, self.size) for t in texts])
+        order = np.argsort(hashes, kind="stable")
+        hashes, places = hashes[order], places[order]
+        same = np.flatnonzero(hashes[1:] == hashes[:-1])
+        self._mark_equal(places[same], places[same + 1])
+        for known, there in self.levels:
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            hit = np.flatnonzero(known[at] == hashes)
             # Equal strings of one level have marked each other already.
-            self.repeated[places[hit]] = self.repeated[level[at[hit]]] = True
-        if len(places):
-            self.levels.append(places)
-        while len(self.levels) > 1 and len(self.levels[-2]) <= 2 * len(self.levels[-1]):
-            new, old = self.levels.pop(), self.levels.pop()
-            at = [self._search(old, self._strings(part)) for part in np.array_split(new, -(-len(new) // MERGED_AT_A_TIME))]
-            self.levels.append(np.insert(old, np.concatenate(at), new))
+            self._mark_equal(places[hit], there[at[hit]])
+        self.levels.append((hashes, places))
+        while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
+            (new, new_places), (old, old_places) = self.levels.pop(), self.levels.pop()
+            at = np.searchsorted(old, new)
+            self.levels.append((np.insert(old, at, new), np.insert(old_places, at, new_places)))
 
     def result(self) -> np.ndarray:
         """For every string so far, in the order of the texts, whether it starts elsewhere too."""
