@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,133 +24,232 @@ from stratus.llm.url_trust import host_of
 
 #: Elements that never hold article text.
 DROPPED = frozenset("head nav header footer aside form button select script style noscript template iframe object svg math dialog menu".split())
-#: The same, told by a word of the class, id or role.
+#: Words of a class, id or role that tell the same wherever they stand in it.
 DROPPED_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner comment comments disqus replies "
-    "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead cookie cookies consent notice notices "
-    "newsletter subscribe signup share sharing social related recommended popup modal complementary contentinfo search".split())
+    "ad ads advert adverts advertisement sponsor sponsored promo banner comments disqus sidebar nav navbar navigation breadcrumb "
+    "breadcrumbs footer masthead cookie cookies newsletter signup popup modal complementary contentinfo".split())
+#: Words that are topics of articles too: they only count in names made of nothing but such words and names of parts.
+TOPIC_WORDS = frozenset("advertising promotion comment replies header menu consent notice notices subscribe share sharing social "
+                        "related recommended search".split())
+PART_WORDS = frozenset("area articles bar block bottom box buttons container content form icons inner item items left links list main page "
+                       "posts right section site stories top widget wrap wrapper".split())
+#: Boxes of links or fields, which a paragraph is not, whatever its class.
+BOX_WORDS = frozenset("header menu share sharing social related recommended search".split())
 #: Classes that tell how a page is laid out, not what the element is: ``no-sidebar``, ``has-header``.
 _LAYOUT = re.compile(r"(?<!\S)(?:no|has|with|without)[-_]\S+", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Most voted paths kept for each host.
+#: Most voted paths kept for each host; pages that none of them fits go by their own container.
 HOST_PATHS = 10
-#: Share of a container's text that an inner path has to hold to stand for it.
+#: Share of a whole page's text that a container has to hold to stand for the page.
 NEARLY_ALL = 0.9
 #: Elements that can be a page's main container, with how much more than its prose each counts.
 CONTAINERS = {"article": 2.0, "main": 1.5, "section": 1.0, "div": 1.0, "td": 1.0, "body": 1.0}
 #: Elements within a line; all others start a new block.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym audio b bdi bdo big button canvas cite code data del dfn em font i iframe img input ins kbd label map mark "
+                   "math meter noscript object output picture progress q rp rt ruby s samp script select small source span strike strong "
+                   "style sub sup svg template time tt u var video wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that end an open element of the listed kinds.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-        "option": {"option"}}
+#: Elements that end an open element of the listed kinds, up to the nearest element of the named group; others end a paragraph.
+ENDS = {"li": (("li",), "scope"), "dt": (("dt", "dd"), "scope"), "dd": (("dt", "dd"), "scope"), "option": (("option",), "scope"),
+        "tr": (("tr",), "table"), "td": (("td", "th"), "tr"), "th": (("td", "th"), "tr")}
 SCOPES = frozenset("ul ol dl table div article section main body td th blockquote".split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in ("script", "style", "noscript", "template", "iframe", "textarea", "title")}
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?]|<(/?)([a-zA-Z][^\s/>]*+)", re.S)
+_ATTRIBUTES = re.compile(r"""[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>""")
+_RAW = {t: re.compile(rf"</{t}(?![^\s/>])", re.I) for t in ("script", "style", "noscript", "template", "iframe", "textarea", "title")}
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """An open element: its tag, generalised path and depth, and whether its text is dropped or chosen."""
+    """An open element: its tag, its step of the generalised path, and whether its text is dropped, linked or chosen."""
 
     tag: str
-    path: str
-    depth: int
+    step: str
     dropped: bool
-    chosen: bool
     linked: bool
+    chosen: bool
+    wanted: dict | None  # what chosen paths still need below this element
     parent: Element | None
     prose: int = 0
+    own_prose: bool = False
+
+    @property
+    def path(self) -> str:
+        steps, element = [], self
+        while element is not None:
+            steps.append(element.step)
+            element = element.parent
+        return "/".join(reversed(steps))
+
+
+def _is_boilerplate(tag: str, names: Iterable[str]) -> bool:
+    """Whether the names in an element's class, id and role mark it as a menu, an advert or the like."""
+    for name in names:
+        words = set(re.findall("[a-z]+", name.lower()))
+        if not words.isdisjoint(DROPPED_WORDS):
+            return True
+        topics = words & TOPIC_WORDS
+        if topics and words <= TOPIC_WORDS | PART_WORDS and not (tag == "p" and topics <= BOX_WORDS):
+            return True
+    return False
 
 
-def _opened(tag: str, attributes: str, parent: Element, chosen_paths: frozenset[str]) -> Element:
+def _opened(tag: str, attributes: str, parent: Element) -> Element:
     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if "=" in attributes else {}
-    words = set(re.split(r"[^a-z]+", _LAYOUT.sub("", " ".join(names.values())).lower())) if names else set()
     dropped = parent.dropped or tag in DROPPED or (
-        tag not in ("article", "main", "body", "html") and tag not in HEADINGS and not words.isdisjoint(DROPPED_WORDS))
+        bool(names) and tag not in ("article", "main", "body", "html") and tag not in HEADINGS
+        and _is_boilerplate(tag, _LAYOUT.sub("", " ".join(names.values())).split()))
     kind = re.sub(r"\d+", "", names.get("class", "").split()[0]) if names.get("class", "").strip() else ""
-    path = f"{parent.path}/{tag}.{kind}" if kind else f"{parent.path}/{tag}"
-    return Element(tag, path, parent.depth + 1, dropped, parent.chosen or path in chosen_paths, parent.linked or tag == "a", parent)
+    step = f"{tag}.{kind}" if kind else tag
+    wanted = parent.wanted.get(step) if parent.wanted else None
+    return Element(tag, step, dropped, parent.linked or tag == "a", parent.chosen or wanted is not None and None in wanted, wanted, parent)
+
+
+@lru_cache(1000)
+def _groups(tag: str) -> tuple[str, ...]:
+    return (tag, *(["block"] if tag not in INLINE else []), *(["scope"] if tag in SCOPES else []))
+
+
+class OpenElements:
+    """The open elements of a page, with the places of each tag and group, so that none is searched for."""
 
+    def __init__(self, root: Element) -> None:
+        self.stack: list[Element] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(lambda: [-1])
+        self.push(root)
 
-def _walk(page: str, chosen_paths: frozenset[str] = frozenset()) -> Iterator[tuple[Element, str | None]]:
-    """(element, text inside it) in page order; text is None where a new block begins."""
+    def push(self, element: Element) -> None:
+        for group in _groups(element.tag):
+            self.places[group].append(len(self.stack))
+        self.stack.append(element)
+
+    def _cut(self, place: int) -> None:
+        while len(self.stack) > place:
+            for group in _groups(self.stack.pop().tag):
+                self.places[group].pop()
+
+    def end(self, tag: str) -> None:
+        """An end tag closes the nearest such element, but no block from within a line, and no article from a part of it."""
+        place = self.places[tag][-1]
+        if tag in INLINE:
+            barrier = self.places["block"][-1]
+        else:
+            barrier = -1 if tag in ("html", "body", "article") else max(self.places["article"][-1], self.places["body"][-1])
+        if place > max(barrier, 0):
+            self._cut(place)
+
+    def make_room(self, tag: str) -> None:
+        """Close what a new block ends: an open paragraph, or the item, row or cell before it."""
+        kinds, group = ENDS.get(tag, (("p",), "scope"))
+        place = max(self.places[kind][-1] for kind in kinds)
+        if place > max(self.places[group][-1] if group not in kinds else -1, 0):
+            self._cut(place)
+
+
+def _walk(page: str, paths: Iterable[str | None] = (), opened: list[Element] | None = None) -> Iterator[tuple[Element, str | None]]:
+    """(element, text inside it) in page order; text is None where a new block begins.
+
+    Text under any of ``paths`` is in chosen elements. ``opened`` gets all elements, outer ones first.
+    """
+    wanted: dict = {}
+    for path in paths:
+        if path is not None:
+            node = wanted
+            for step in path.split("/")[1:]:
+                node = node.setdefault(step, {})
+            node[None] = {}
     # A fragment without tags counts as a body.
-    at, open_ = 0, [Element("body", "", 0, False, "" in chosen_paths, False, None)]
+    root = Element("body", "", False, False, None in wanted, wanted, None)
+    opened = [] if opened is None else opened
+    opened.append(root)
+    at, last, open_ = 0, page.rfind(">"), OpenElements(root)
     while at < len(page):
         m = _TAG.search(page, at)
+        if m and m.start() > last and not m[0].startswith("<!--"):
+            m = None  # no tag ends after this, so the rest is text
         if text := page[at : m.start() if m else len(page)]:
-            yield open_[-1], html.unescape(text)
+            yield open_.stack[-1], html.unescape(text)
         if not m:
             return
         at = m.end()
         if not m[2]:
+            if not m[0].startswith("<!--"):
+                at = page.index(">", at) + 1
             continue
+        # Where a quote is never closed, the tag ends at the next bracket.
+        end = _ATTRIBUTES.match(page, at)
+        start, at = at, end.end() if end else page.find(">", at) + 1
         tag = m[2].lower()
         if tag not in INLINE:
-            yield open_[-1], None
+            yield open_.stack[-1], None
         if m[1]:
-            for k in range(len(open_) - 1, 0, -1):
-                if open_[k].tag == tag:
-                    del open_[k:]
-                    break
-                if tag in INLINE and open_[k].tag not in INLINE or open_[k].tag in ("article", "body") and tag not in ("html", "body", "article"):
-                    break
+            open_.end(tag)
             continue
         if tag in VOID:
             continue
         if tag not in INLINE:
-            closes = ENDS.get(tag, {"p"})
-            for k in range(len(open_) - 1, 0, -1):
-                if open_[k].tag in closes:
-                    del open_[k:]
-                    break
-                if open_[k].tag in SCOPES:
-                    break
+            open_.make_room(tag)
         if tag in _RAW:
-            end = _RAW[tag].search(page, at)
-            at = end.end() if end else len(page)
+            closing = _RAW[tag].search(page, at)
+            at = page.find(">", closing.end()) + 1 if closing else 0
+            if not at:
+                return
             continue
-        open_.append(_opened(tag, m[3], open_[-1], chosen_paths))
+        element = _opened(tag, page[start : at - 1], open_.stack[-1])
+        opened.append(element)
+        open_.push(element)
 
 
 def best_path(page: str | None) -> str | None:
-    """Path of the container that holds most of the page's prose; of nested ones about equal, the inner one."""
-    containers: dict[int, Element] = {}
-    for element, text in _walk(page or ""):
+    """Path of the container that holds most of the page's prose; of nested ones that hold the same, the inner one.
+
+    The body holds all that surrounds an article too. Unless prose stands in it
+    outside any container, one that has nearly all of its prose is preferred.
+    """
+    opened: list[Element] = []
+    for element, text in _walk(page or "", opened=opened):
         if text and not element.dropped and not element.linked and (size := len(text.strip())):
-            while element is not None:
-                if element.tag in CONTAINERS:
-                    containers[id(element)] = element
-                    element.prose += size
-                element = element.parent
-    best = max(containers.values(), key=lambda e: e.prose * CONTAINERS[e.tag] * (1 + e.depth / 100), default=None)
+            element.prose += size
+            element.own_prose = True
+    best, most = None, 0.0
+    for element in reversed(opened):  # inner elements come first
+        if element.parent is not None:
+            element.parent.prose += element.prose
+            element.parent.own_prose |= element.own_prose and element.tag not in CONTAINERS
+        if element.tag in CONTAINERS:
+            whole = element.tag != "body" or element.own_prose
+            score = element.prose * CONTAINERS[element.tag] * (1 if whole else NEARLY_ALL)
+            if score > most:
+                best, most = element, score
     return best.path if best else None
 
 
 def text_at(page: str | None, *paths: str | None) -> str:
     """All text under any of ``paths`` without menus, adverts and the like: blocks in page order with one space between."""
-    pieces = [" " if text is None else text for element, text in _walk(page or "", frozenset(paths)) if element.chosen and not element.dropped]
+    pieces = [" " if text is None else text for element, text in _walk(page or "", paths) if element.chosen and not element.dropped]
     return " ".join("".join(pieces).split())
 
 
 def main_text(page: str | None, *host_paths: str | None) -> str:
-    """Text at the first of the host's paths that covers the page's own best container, or nearly all of its text from within.
+    """Text at the first of the host's paths that covers the page's own best container, or has all of its text.
 
-    If none does, the text at the first path and in the own container is taken, so neither is lost.
+    Where the page's own container is the whole body, nearly all of its text is
+    enough. If no path of the host fits, the own container's text is taken.
     """
     own = best_path(page)
     if own is None:
         return ""
+    whole = None
     for path in host_paths:
         if path is not None and (own == path or own.startswith(path + "/")):
             return text_at(page, path)
-        if path is not None and path.startswith(own + "/") and len(text := text_at(page, path)) >= NEARLY_ALL * len(text_at(page, own)):
-            return text
-    return text_at(page, own, *host_paths[:1])
+        if path is not None and path.startswith(own + "/"):
+            whole = text_at(page, own) if whole is None else whole
+            share = NEARLY_ALL if own.rpartition("/")[2].partition(".")[0] in ("", "body") else 1
+            if len(text := text_at(page, path)) >= share * len(whole):
+                return text
+    return text_at(page, own)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

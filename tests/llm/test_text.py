@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -89,6 +90,39 @@ def test_a_host_with_two_templates_loses_no_article(spark):
     assert {r.page_id: r.text for r in out.collect()} == {r[0]: article.strip() for r in rows}
 
 
+ARTICLE = "A long article, with commas. " * 30
+
+
+@pytest.mark.parametrize(("page", "text"), [  # made-up pages
+    (f"<div class=post><div class=lead>Short lead.</div><div class=inner>{ARTICLE}</div></div>", "Short lead. " + ARTICLE),
+    (f"<body><p>Short lead.</p><div>{ARTICLE}</div></body>", "Short lead. " + ARTICLE),
+    (f"<article><section id='related-work'>Related work.</section><p class='search'>We search.</p>{ARTICLE}</article>", "Related work. We search. " + ARTICLE),
+    (f"<div class=post>{ARTICLE}<div class='related-posts'>More</div><div id=comments>Reader</div><p class=notice>Note</p></div>", ARTICLE),
+    (f"<article>foo<img src=x>bar<script>1</script>s<br>{ARTICLE}</article>", "foobars " + ARTICLE),
+    (f"<table><tr><td>a<td>b<tr><td>{ARTICLE}</table>", "a b " + ARTICLE),
+    (f"<article>{ARTICLE} 1 < 2 <a title='x>y</a> and <b", ARTICLE + "1 < 2 y and <b"),
+])
+def test_no_article_text_is_lost(page, text):
+    assert main_text.main_text(page) == text.strip()
+
+
+@pytest.mark.parametrize("piece", ["<div class=a>x", "<h2>x", "<a <a ", "<b>x<p>y", "<section></div>", "<span><i>x</b>", "<a '\">x", "<script></script "])
+def test_time_grows_with_the_page_and_not_its_square(piece):
+    def seconds(n):
+        start = time.process_time()
+        main_text.main_text("<div><article>" + piece * n, "/div/article")
+        return time.process_time() - start
+
+    assert seconds(40_000) < 16 * seconds(5_000) + 0.5
+
+
+def test_pages_with_other_columns_and_without_rows(spark):
+    pages = spark.createDataFrame([(1, "http://h.net/", "<p>a", "x", "y"), (1, "http://h.net/", "<p>a", "x", "y"), (None, "", "", None, None)],
+                                  "page_id bigint, url string, html string, host string, paths string")
+    assert Counter((r.page_id, r.text, r.n_chars) for r in main_text.extract_main_text(pages).collect()) == {(1, "a", 1): 2, (None, "", 0): 1}
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def distance(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
