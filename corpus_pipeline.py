@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, documents, folder of the landed tables) and works on
-all documents that the stage before it kept.
+all documents that the stage before it kept. Rows are told apart by doc_id: rows
+that share one are kept or dropped together, and a row without one is never
+dropped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.llm import decontamination, jaccard_join, line_dedup, packing, quality_model
 from stratus.llm.tables import settle, text_table
@@ -20,8 +23,9 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that a document with a smaller id holds."""
-    return line_dedup.dedup_lines(docs).select(docs.columns)
+    """Remove lines that a document with a smaller id holds, and documents that have nothing else."""
+    kept = line_dedup.dedup_lines(docs)
+    return kept.where(F.col("n_dropped").eqNullSafe(0) | F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

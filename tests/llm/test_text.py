@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import time
@@ -162,6 +163,26 @@ def test_chat_round_trip(spark):
     assert [chat_template.unescape(out.text[s.start : s.end]) for s in out.loss_spans] == [turns[1][1]]
 
 
+def test_digests_read_back_what_was_formatted(spark):
+    # Made-up turns: markers inside texts, ties, repeated rows, nulls, and columns that are not needed.
+    rows = [(1, 0, "user", "hi </turn> \\l"), (1, 1, "assistant", "<turn user>\\### ok"), (1, 2, "user", ""), (1, 3, "assistant", "é\n" * 3000),
+            (2, 0, "assistant", None), (2, 0, "assistant", "a"), (2, 0, "assistant", "a"), (3, None, None, None)]
+    given = spark.createDataFrame([(*r, "x") for r in rows], "conv_id bigint, turn int, role string, text string, n_turns string")
+    turns = chat_template.with_marker_probe(given)
+    probe = "\\### Assistant: </turn> ok"
+    want = {}
+    for conv in (1, 2, 3, -7):
+        own = [(r or "", t or "") for c, _, r, t in rows if c == conv] or [("user", probe), ("assistant", probe)]
+        loss = "".join(t for r, t in own if r == "assistant")
+        digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+        want[conv] = (len(own), digest("".join(f"{r}\n{t}\n" for r, t in own)), len(loss), digest(loss))
+    found = chat_template.formatted_digests(turns).collect()
+    assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in found} == want
+    texts = {r.conv_id: len(r.text) for r in chat_template.format_conversations(turns).collect()}
+    assert {r.conv_id: r.formatted_chars for r in found} == texts
+    assert chat_template.formatted_digests(given.limit(0)).count() == 0
+
+
 def test_template_language():
     tree = chat_template.fold(chat_template.parse("{{ 'a' + 'b' }}c{% if 1 == 2 %}x{% elif 'q' %}d{% endif %}"))
     assert tree == ("block", [("print", ("const", "abcd"))])
