@@ -3,8 +3,10 @@
 Shingles are ordered globally, rare ones first. Two sets with a Jaccard
 similarity of 3/4 must share one of the first quarter of their shingles, so
 documents that share such a shingle meet in a block, which is named after its
-smallest member. Within a block a prefix tree finds the links. Documents with
-equal sets are one class and take part once.
+smallest member. Within a block a prefix tree finds the links: first over these
+first quarters alone, which rule most sets out, then over the whole sets of the
+rest, so that few texts travel. Documents with equal sets are one class and take
+part once.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
@@ -108,6 +110,19 @@ def _tree_links(words: int):
     return links
 
 
+PARTS = "block bigint, group int, part int, class_id bigint, asks boolean"
+
+
+def _possible_members(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows of each part that may link with a row that asks, or are such a row, judged by their first shingles."""
+    rows, kept = rows.reset_index(drop=True), []  # batches may repeat an index
+    for _, part in rows.groupby(["block", "group", "part"], sort=False):
+        tree = SetTree([np.unique(s) for s in part["sketch"]], part["n_shingles"].to_numpy())
+        kept += [part.index[list(pair)] for pair in tree.links(np.flatnonzero(part["asks"].to_numpy()).tolist())]
+    found = np.unique(np.concatenate(kept)) if kept else []
+    return rows.loc[found, ["block", "group", "part", "class_id", "asks"]]
+
+
 def packed_texts(documents: DataFrame) -> DataFrame:
     """(doc_id, packed): texts compressed for the way to their blocks, which takes most of the job's disk."""
 
@@ -119,33 +134,41 @@ def packed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, "doc_id bigint, packed binary")
 
 
-def block_links(parts: DataFrame, classes: DataFrame, documents: DataFrame, words: int = WORDS) -> DataFrame:
+def _by_task(parts: DataFrame, rows: DataFrame) -> GroupedData:
+    """``rows`` grouped so that each part stays together and a task gets about :data:`TASK_SETS` of ``parts``."""
+    tasks = max(1, parts.count() // TASK_SETS)
+    return rows.withColumn("task", F.pmod(F.xxhash64("block", "group", "part"), F.lit(tasks))).groupBy("task")
+
+
+def block_links(parts: DataFrame, classes: DataFrame, sets: DataFrame, documents: DataFrame, words: int = WORDS) -> DataFrame:
     """(a, b) links within each part of ``parts`` (block, group, part, class_id, asks), many parts a task."""
     parts = settle(parts, "block-parts")
-    tasks = max(1, parts.count() // TASK_SETS)
-    rows = parts.join(classes, "class_id").join(packed_texts(documents), "doc_id").drop("doc_id")
-    dealt = rows.withColumn("task", F.pmod(F.xxhash64("block", "group", "part"), F.lit(tasks)))
-    return settle(dealt.groupBy("task").applyInPandas(_tree_links(words), LINKS), "set-links")
+    # Four bytes a shingle: two that collide can only keep a set that has no link.
+    sketches = sets.select("set_id", "doc_id", "n_shingles", F.transform("prefix", lambda x: F.hash(x)).alias("sketch"))
+    described = parts.join(classes, "class_id").join(sketches, ["set_id", "doc_id"]).drop("set_id", "doc_id")
+    possible = settle(_by_task(parts, described).applyInPandas(_possible_members, PARTS).distinct(), "possible-links")
+    rows = possible.join(classes, "class_id").join(packed_texts(documents), "doc_id").drop("doc_id")
+    return settle(_by_task(possible, rows).applyInPandas(_tree_links(words), LINKS), "set-links")
 
 
-def set_links(classes: DataFrame, prefixes: DataFrame, documents: DataFrame, words: int = WORDS) -> DataFrame:
+def set_links(classes: DataFrame, sets: DataFrame, documents: DataFrame, words: int = WORDS) -> DataFrame:
     """(a, b) links between different sets; together they join all sets that similar pairs join.
 
-    ``classes`` has class_id, set_id and a doc_id that has this set;
-    ``prefixes`` has class_id and prefix.
+    ``classes`` has class_id, set_id and a doc_id that has this set; ``sets`` are
+    the :func:`document_sets` that they stand for.
 
     A block of more than :data:`BLOCK_SETS` sets is dealt into parts, each with
     the set that names the block. What that set does not link is then compared
     with every other part, so no pair of the block is left out.
     """
-    blocks = settle(candidate_blocks(prefixes), "similar-blocks")
+    blocks = settle(candidate_blocks(sets.join(classes, ["set_id", "doc_id"]).select("class_id", "prefix")), "similar-blocks")
     count = lambda rows, name: rows.groupBy("block").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).cast("int").alias(name))
     deal = lambda parts, seed: F.pmod(F.xxhash64("class_id", F.lit(seed)), F.col(parts)).cast("int")
     members = blocks.join(count(blocks, "parts"), "block").withColumn("part", deal("parts", 0))
     in_every = F.when(F.col("class_id") == F.col("block"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
     columns = ["block", "group", "part", "class_id", "asks"]
     first = block_links(members.withColumns({"part": F.explode(in_every), "group": F.lit(0), "asks": F.lit(True)}).select(columns),
-                        classes, documents, words)
+                        classes, sets, documents, words)
 
     split = settle(members.where("parts > 1"), "split-blocks")
     if split.isEmpty():
@@ -162,7 +185,7 @@ def set_links(classes: DataFrame, prefixes: DataFrame, documents: DataFrame, wor
     asked = split.join(groups, "block").withColumns({"group": F.explode(F.sequence(F.lit(0), F.col("groups") - 1)), "asks": F.lit(False)})
     # A set that asks its own part is in it already.
     pairs = asking.select(columns).unionByName(asked.select(columns)).groupBy("block", "group", "part", "class_id").agg(F.max("asks").alias("asks"))
-    return first.unionByName(block_links(pairs, classes, documents, words))
+    return first.unionByName(block_links(pairs, classes, sets, documents, words))
 
 
 def similar_documents(documents: DataFrame, words: int = WORDS) -> DataFrame:
@@ -177,8 +200,7 @@ def similar_documents(documents: DataFrame, words: int = WORDS) -> DataFrame:
     known = sets.where("set_id is not null and doc_id is not null")
     firsts = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     firsts = settle(firsts.withColumn("class_id", F.monotonically_increasing_id()), "set-classes")
-    prefixes = known.join(firsts, ["set_id", "doc_id"]).select("class_id", "prefix")
-    roots = connected_components(set_links(firsts, prefixes, documents, words))
+    roots = connected_components(set_links(firsts, known, documents, words))
     rooted = firsts.join(roots, F.col("class_id") == F.col("node"), "left").select(
         "set_id", "doc_id", F.coalesce("root", "class_id").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))

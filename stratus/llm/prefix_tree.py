@@ -13,13 +13,19 @@ class SetTree:
     Sets are stored as paths of their members in one global order. A query walks
     down the tree with the overlap so far, which all sets below a node share,
     and turns back where even the longest rest cannot reach the overlap needed.
+
+    With ``sizes``, ``sets`` hold only the first members of larger sets in an order
+    common to all. Links are then the pairs that these members leave possible.
     """
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        self.sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray | None = None) -> None:
+        held = np.array([len(s) for s in sets], dtype=np.int64)
+        self.sizes = held if sizes is None else sizes
+        # Of two sets, the one whose first members end earlier shares at most these and its unseen members.
+        self.unseen = self.sizes - held
         values, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         shared = counts[places] > 1  # a member of one set only never overlaps
-        cuts = np.cumsum(self.sizes)[:-1]
+        cuts = np.cumsum(held)[:-1]
         self.paths = [p[k] for p, k in zip(np.split(places, cuts), np.split(shared, cuts), strict=True)]
         self.members = len(values)
         self.order = sorted(range(len(sets)), key=lambda i: self.paths[i].astype(">u4").tobytes())
@@ -28,9 +34,9 @@ class SetTree:
         self._grow()
 
     def _grow(self) -> None:
-        """A node: members on its edge, first and last leaf, leaves that end here, least size and longest rest, children."""
+        """A node: members on its edge, first and last leaf, leaves that end here, least size, longest rest, most unseen, children."""
         paths = [self.paths[i] for i in self.order]
-        sizes, lengths = self.sizes[self.order], np.array([len(p) for p in paths])
+        sizes, unseen, lengths = self.sizes[self.order], self.unseen[self.order], np.array([len(p) for p in paths])
         todo = [(0, len(paths), 0, None)]
         while todo:
             low, high, depth, parent = todo.pop()
@@ -39,7 +45,8 @@ class SetTree:
             differ = np.flatnonzero(first[:n] != last[:n])
             end = depth + (int(differ[0]) if len(differ) else n)
             own = low + int((lengths[low:high] == end).sum())
-            node = (paths[low][depth:end], low, high, own, int(sizes[low:high].min()), int((lengths[low:high] - end).max()), [])
+            node = (paths[low][depth:end], low, high, own, int(sizes[low:high].min()),
+                    int((lengths[low:high] - end).max()), int(unseen[low:high].max()), [])
             self.nodes.append(node)
             if parent is not None:
                 parent[-1].append(node)
@@ -58,21 +65,23 @@ class SetTree:
         open_ = np.ones(len(self.order), dtype=bool)
         has = np.zeros(self.members, dtype=bool)
         for q in range(len(self.order)) if queries is None else queries:
-            me, path, size = self.rank[q], self.paths[q], int(self.sizes[q])
+            me, path, size, hidden = self.rank[q], self.paths[q], int(self.sizes[q]), int(self.unseen[q])
             open_[me] = False
             has[path] = True
             todo = [(self.nodes[0], 0)]
             while todo:
-                (edge, low, high, own, least, rest, children), overlap = todo.pop()
+                (edge, low, high, own, least, rest, most, children), overlap = todo.pop()
                 if not (open_[low:high] & (joined[low:high] != joined[me])).any():
                     continue
                 overlap += int(has[edge].sum())
                 mine = len(path) - int(np.searchsorted(path, edge[-1], side="right")) if len(edge) else len(path)
-                if 7 * (overlap + min(rest, mine)) < 3 * (size + least):
+                if 7 * (overlap + min(rest, mine) + max(hidden, most)) < 3 * (size + least):
                     continue
                 for leaf in range(low, own):
                     other = self.order[leaf]
-                    if open_[leaf] and joined[leaf] != joined[me] and 7 * overlap >= 3 * (size + int(self.sizes[other])):
+                    theirs = int(self.sizes[other])
+                    possible = min(overlap + max(hidden, int(self.unseen[other])), size, theirs)
+                    if open_[leaf] and joined[leaf] != joined[me] and 7 * possible >= 3 * (size + theirs):
                         joined[joined == joined[leaf]] = joined[me]
                         yield q, other
                 todo += [(child, overlap) for child in children]

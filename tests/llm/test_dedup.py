@@ -9,6 +9,7 @@ import pytest
 
 from stratus.llm import jaccard_join, line_dedup, repeat_removal
 from stratus.llm.perfect_hash import LineShard
+from stratus.llm.prefix_tree import SetTree
 from tests.llm.conftest import prose
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -62,6 +63,24 @@ def test_near_copies_match_brute_force(documents, texts, monkeypatch, block_sets
     assert Counter(map(tuple, jaccard_join.similar_documents(documents).collect())) == want
 
 
+def test_first_shingles_rule_out_no_similar_set():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    linked = ruled_out = 0
+    for _ in range(400):
+        a = rng.choice(2000, rng.integers(1, 200), replace=False)
+        b = np.union1d(a[rng.random(len(a)) < rng.choice([0.2, 0.8, 0.95])], rng.choice(2000, rng.integers(1, 40)))
+        sizes = np.array([len(a), len(b)])
+        first = [np.sort(s)[: len(s) - (3 * len(s) + 3) // 4 + 1] for s in (a, b)]
+        similar = 4 * len(np.intersect1d(a, b)) >= 3 * len(np.union1d(a, b))
+        possible = bool(list(SetTree(first, sizes).links()))
+        assert bool(list(SetTree([np.sort(a), b]).links())) == similar
+        assert possible or not similar
+        linked, ruled_out = linked + similar, ruled_out + (not possible)
+    assert linked > 50 and ruled_out > 100
+
+
 def long_repeats(texts):
     raws = [(i, (t or "").encode()) for i, t in texts]
     counts = Counter(b[k : k + 400] for _, b in raws for k in range(len(b) - 399))
