@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.operators import analysis, archive, comparison, live, models, series, star, store_checks, trends
 from stratus.operators.archive import HISTORY_END
 from stratus.plans import initial_load as loading
-from stratus.plans import star_build, storage
+from stratus.plans import correction, star_build, storage
 from stratus.session import apply_job_conf, ensure_checkpoint_dir, new_run_dir
 from stratus.sources import replay, tables
 from stratus.sources.store import read_store, write_store
@@ -98,6 +98,16 @@ def initial_load(spark: SparkSession, table_dir: str) -> DataFrame:
     return loading.initial_load(spark, tables.cities(spark, table_dir), answer, new_run_dir(spark, "initial-load"), polls_from)
 
 
+def correct_city_coordinates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Copy the landed store, rebuild in it the cities listed at several places, and return it; other cities keep their files."""
+    spark = _ready(spark)
+    run = new_run_dir(spark, "correct-coordinates")
+    storage.init_store(tables.history_store(spark, table_dir), f"{run}/store")
+    correction.correct_store(spark, f"{run}/store", tables.cities(spark, table_dir), tables.archive_payloads(spark, table_dir),
+                             tables.current_payloads(spark, table_dir), run)
+    return read_store(spark, f"{run}/store")
+
+
 def missing_archive_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     spark = _ready(spark)
     plan = archive.archive_request_plan(tables.cities(spark, table_dir))

@@ -18,7 +18,7 @@ from stratus.operators import archive, live
 from stratus.plans.compaction import finish_compaction
 from stratus.schemas import ARCHIVE_SOURCE, STORE_COLUMNS, STORE_SCHEMA
 from stratus.session import write_once
-from stratus.sources.store import read_store, write_store
+from stratus.sources.store import PARTITION_COLUMNS, read_store, write_store
 from stratus.sources.tables import read_or_empty
 
 #: What the quarantine table keeps of a rejected archive response.
@@ -53,19 +53,24 @@ def refresh_store(spark: SparkSession, store_path: str, payloads: DataFrame, rej
 
 
 def replace_archive_partitions(spark: SparkSession, store_path: str, windows: DataFrame, new_rows: DataFrame) -> int:
-    """Rewrite the archive partitions of the cities in ``windows`` with ``new_rows`` merged in.
-
-    A partition that is left without rows is overwritten too, by a row without
-    values that :func:`stratus.sources.store.read_store` leaves out.
-    """
+    """Rewrite the archive partitions of the cities in ``windows`` with ``new_rows`` merged in."""
     store = read_store(spark, store_path)
     touched_files = windows.select(F.concat(F.lit("meteo_"), slug("city"), F.lit(".csv")).alias("file_name")).distinct()
     touched = store.where(F.col("source") == ARCHIVE_SOURCE).join(touched_files, "file_name", "left_semi")
     replaced = archive.replace_windows(touched, windows, _as_history(new_rows))
-    staged = write_once(replaced, "store-staging")
-    emptied = touched.select("file_name").distinct().join(staged, "file_name", "left_anti")
-    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in STORE_SCHEMA.fields if f.name not in ("file_name", "source")]
-    blanks = emptied.select("file_name", F.lit(ARCHIVE_SOURCE).alias("source"), *blank).select(*STORE_COLUMNS)
+    return overwrite_partitions(store_path, touched, replaced)
+
+
+def overwrite_partitions(store_path: str, touched: DataFrame, replaced: DataFrame) -> int:
+    """Put ``replaced`` in place of ``touched``, all rows of some partitions; return the number of rows written.
+
+    A partition that is left without rows is overwritten too, by a row without
+    values that :func:`stratus.sources.store.read_store` leaves out.
+    """
+    staged = write_once(replaced.select(*STORE_COLUMNS), "store-staging")
+    emptied = touched.select(*PARTITION_COLUMNS).distinct().join(staged, PARTITION_COLUMNS, "left_anti")
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in STORE_SCHEMA.fields if f.name not in PARTITION_COLUMNS]
+    blanks = emptied.select(*PARTITION_COLUMNS, *blank).select(*STORE_COLUMNS)
     # Written first: the store cannot be read by the job that overwrites it.
     write_store(staged.unionByName(write_once(blanks, "emptied-partitions")), store_path, mode="overwrite")
     return staged.count()
