@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import scrub_api_key
+from stratus.session import write_once
 
 PLACE = ["city", "latitude", "longitude"]
 REQUEST_KEYS = [*PLACE, "kind", "start_date", "end_date"]
@@ -34,11 +35,16 @@ def _recordings(archive_payloads: DataFrame, current_payloads: DataFrame, polls_
 def _answered(requests: DataFrame, picked: DataFrame, recordings: DataFrame, keys: list[str]) -> DataFrame:
     """Join requests to their picked recordings; one without a recording gets status 404 and no body."""
     rows = [*REQUEST_KEYS, "answer_id", "fetched_at", "landed_at", "status"]
+    # Written without bodies, so that Spark knows how few recordings a late round needs and moves no others.
+    named = requests.join(picked, keys, "left").withColumn("request", F.monotonically_increasing_id())
+    named = write_once(named, "named-recordings")
+    known = F.forall(F.array(*[F.col(c).isNotNull() for c in rows]), lambda x: x)
     # A recording that was kept twice answers once.
-    found = recordings.select(*rows, "body", "error").join(picked, rows).dropDuplicates(picked.columns)
-    return requests.join(found, keys, "left").select(
-        *requests.columns, "answer_id", "fetched_at", "landed_at",
-        F.when(F.col("answer_id").isNull(), 404).otherwise(F.col("status")).cast("int").alias("status"), "body", scrub_api_key("error").alias("error"))
+    found = recordings.select(*rows, "body", "error").join(named.where(known), rows).dropDuplicates([*rows, "request"])
+    answer = ["answer_id", "fetched_at", "landed_at"]
+    lost = {"status": F.lit(404), "body": F.lit(None), "error": F.lit(None), **{c: F.lit(None) for c in answer}}
+    found = found.unionByName(named.where(~known).withColumns({c: v.cast(found.schema[c].dataType) for c, v in lost.items()}))
+    return found.select(*requests.columns, *answer, F.col("status").cast("int").alias("status"), "body", scrub_api_key("error").alias("error"))
 
 
 def latest_answers(requests: DataFrame, archive_payloads: DataFrame, current_payloads: DataFrame, polls_from: dt.date) -> DataFrame:

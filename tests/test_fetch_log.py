@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from stratus.session import new_run_dir
 from stratus.sources import replay, tables
 from stratus.sources.fetch import fetch_payloads, fetch_requests
@@ -54,3 +56,12 @@ def test_fetch_over_a_transport_is_logged(spark, data_root):
 
     log = fetch_with_log(spark, requests, lambda due: fetch_payloads(due, transport), log_path, dt.datetime(2020, 1, 1), max_attempts=2)
     assert {(r.attempt, r.error) for r in log.collect()} == {(n, "503 for url: https://x.invalid/?appid=***&x=1") for n in (1, 2)}
+
+
+def test_recorded_bodies_are_moved_once(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    requests = fetch_requests(tables.cities(spark, d), poll_date=DAY).withColumn("attempt", F.lit(1))
+    answers = replay.numbered_answers(requests, tables.archive_payloads(spark, d), tables.current_payloads(spark, d), DAY)
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert answers.count() == requests.count()
