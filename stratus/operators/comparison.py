@@ -25,7 +25,7 @@ def polls_against_archive_hours(polls: DataFrame, payloads: DataFrame, reach_hou
     micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
     clock = lambda c: F.floor(micros(c) / HOUR_MICROS)
     parsed = archive.parsed_archive(payloads.where(F.col("kind") == "hourly"))
-    hours = archive.hourly_rows(archive.of_winners(parsed, archive.latest_from_checked(parsed)))
+    hours = archive.hourly_rows(archive.of_winners(parsed, archive.latest_from_checked(parsed), "hourly"))
     hours = hours.where("humidity is not null and pressure is not null and wind_speed is not null").select(
         "city", clock("observed_at").alias("clock"), F.struct("observed_at", "payload_id", "pos", "humidity", "pressure", "wind_speed").alias("hour"))
     reading = ["poll_id", "city", "fetched_at", "humidity", "pressure", "wind_kmh"]
