@@ -29,3 +29,11 @@ def test_winners_are_found_without_shuffling_arrays(spark):
     won = archive.of_winners(parsed, archive.latest_from_checked(parsed).checkpoint(), "hourly")
     assert "Exchange hashpartitioning" not in _plan(won)
     assert sorted(r.payload_id for r in won.collect()) == [2, 3]
+
+
+def test_coverage_counts_repeated_and_half_hours_once(spark):
+    times = ["2024-01-01T00:00", "2024-01-01T00:30", "2024-01-01T01:00"]
+    payloads = spark.createDataFrame([_hourly(1, "A", times), _hourly(2, "A", times[::-1], day=2)], ARCHIVE_PAYLOAD_SCHEMA)
+    coverage = archive.hourly_coverage(payloads)
+    assert "Expand" not in _plan(coverage)
+    assert [tuple(r) for r in coverage.collect()] == [("A", date(2024, 1, 1), 6, 3, 3, 2, 0, 0)]
