@@ -37,6 +37,8 @@ CURRENT_URL = "https://api.openweathermap.org/data/2.5/weather"
 DAILY_VARIABLES = "temperature_2m_min,temperature_2m_max,precipitation_sum"
 HOURLY_VARIABLES = "relative_humidity_2m,pressure_msl,windspeed_10m"
 TIMEOUT_S = 10
+#: Answers leave a fetch task once their bodies reach this many characters.
+LANDED_CHARS = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -118,6 +120,46 @@ def fetch_requests(
     return archive.unionByName(current)
 
 
+def answer_batches(batches: Iterator[pd.DataFrame], transport: Transport, columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Send requests one by one; answers are passed on in small batches, so a task never holds many bodies."""
+    extra = [c for c in ("attempt", "sent_at") if c in columns]
+    for pdf in batches:
+        out, chars = [], 0
+        for rec in pdf.itertuples(index=False):
+            req = Request(
+                rec.city,
+                float(rec.latitude),
+                float(rec.longitude),
+                rec.kind,
+                None if pd.isna(rec.start_date) else rec.start_date,
+                None if pd.isna(rec.end_date) else rec.end_date,
+            )
+            if "sent_at" in extra:
+                time.sleep(max(0.0, (rec.sent_at - _utc_now()).total_seconds()))
+            status, body, error = transport(req)
+            out.append(
+                {
+                    "city": req.city,
+                    "latitude": req.latitude,
+                    "longitude": req.longitude,
+                    "kind": req.kind,
+                    "start_date": req.start_date,
+                    "end_date": req.end_date,
+                    "fetched_at": _utc_now(),
+                    "status": int(status),
+                    "body": body,
+                    "error": scrub(error),
+                    **{c: getattr(rec, c) for c in extra},
+                }
+            )
+            chars += len(body or "")
+            if chars >= LANDED_CHARS:
+                yield pd.DataFrame(out, columns=columns)
+                out, chars = [], 0
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+
+
 def fetch_payloads(requests: DataFrame, transport: Transport, parallelism: int | None = None) -> DataFrame:
     """Send every request through ``transport`` in parallel tasks and land the raw responses.
 
@@ -126,39 +168,7 @@ def fetch_payloads(requests: DataFrame, transport: Transport, parallelism: int |
     """
     extra = [c for c in ("attempt", "sent_at") if c in requests.columns]
     schema = ", ".join([ENVELOPE_SCHEMA, *[f"{c} {requests.schema[c].dataType.simpleString()}" for c in extra]])
+    columns = [c.split()[0] for c in schema.split(", ")]
     if parallelism:
         requests = requests.repartition(parallelism)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False):
-                req = Request(
-                    rec.city,
-                    float(rec.latitude),
-                    float(rec.longitude),
-                    rec.kind,
-                    None if pd.isna(rec.start_date) else rec.start_date,
-                    None if pd.isna(rec.end_date) else rec.end_date,
-                )
-                if "sent_at" in extra:
-                    time.sleep(max(0.0, (rec.sent_at - _utc_now()).total_seconds()))
-                status, body, error = transport(req)
-                out.append(
-                    {
-                        "city": req.city,
-                        "latitude": req.latitude,
-                        "longitude": req.longitude,
-                        "kind": req.kind,
-                        "start_date": req.start_date,
-                        "end_date": req.end_date,
-                        "fetched_at": _utc_now(),
-                        "status": int(status),
-                        "body": body,
-                        "error": scrub(error),
-                        **{c: getattr(rec, c) for c in extra},
-                    }
-                )
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
-
-    return requests.mapInPandas(run, schema)
+    return requests.mapInPandas(lambda batches: answer_batches(batches, transport, columns), schema)

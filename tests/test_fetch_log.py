@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from stratus.session import new_run_dir
 from stratus.sources import replay, tables
-from stratus.sources.fetch import fetch_payloads, fetch_requests
+from stratus.sources.fetch import answer_batches, fetch_payloads, fetch_requests
 from stratus.sources.fetch_log import fetch_with_log, settled_answers
 from tests.compare import duckdb_result
 
@@ -65,3 +66,11 @@ def test_recorded_bodies_are_moved_once(spark, data_root):
     plan = answers._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert answers.count() == requests.count()
+
+
+def test_answers_leave_a_task_in_small_batches():
+    # Made-up answers of a million characters each.
+    requests = pd.DataFrame({"city": ["A"] * 20, "latitude": 1.0, "longitude": 2.0, "kind": "daily", "start_date": DAY, "end_date": DAY})
+    columns = [*requests.columns, "fetched_at", "status", "body", "error"]
+    landed = list(answer_batches(iter([requests]), lambda request: (200, "x" * 1_000_000, None), columns))
+    assert sum(map(len, landed)) == 20 and max(map(len, landed)) <= 5
