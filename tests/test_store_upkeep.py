@@ -91,6 +91,31 @@ def test_compaction_keeps_rows_and_survives_a_stop(spark, data_root, monkeypatch
     assert storage.append_live(spark, path, polls) == live.live_new_rows(polls, rows).count()
 
 
+def test_small_appends_are_written_by_several_tasks(spark):
+    path = f"{new_run_dir(spark, 'test-small-appends')}/store"
+    rows = [(f"meteo_{i}.csv", DAY, 1.0, 2.0, 0.0, 3.0, 4.0, 5.0, f"{i}", "openweather", 1.0, 2.0) for i in range(40)]
+    size = spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    write_store(spark.createDataFrame(rows, STORE_SCHEMA), path)
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize") == size
+    # A file's name begins with the number of the task that wrote it.
+    names = spark.read.parquet(path).select(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("task"))
+    assert names.count() == 40 and names.distinct().count() > 1
+
+
+def test_files_are_counted_without_opening_them(spark):
+    path = f"{new_run_dir(spark, 'test-listing')}/store"
+    assert compaction.partition_files(spark, path).count() == 0
+    write_store(spark.createDataFrame([], STORE_SCHEMA), path)
+    assert compaction.partition_files(spark, path).count() == 0
+    row = ("meteo_lune.csv", DAY, 1.0, 2.0, 0.0, 3.0, 4.0, 5.0, "Lune", "openweather", 1.0, 2.0)
+    for _ in range(2):
+        write_store(spark.createDataFrame([row], STORE_SCHEMA), path)
+    files = compaction.partition_files(spark, path)
+    assert "parquet" not in files._jdf.queryExecution().executedPlan().toString().split("Location")[0]
+    sizes = spark.read.parquet(path).select(F.sum("_metadata.file_size")).first()[0]
+    assert [tuple(r) for r in files.collect()] == [("openweather", "meteo_lune.csv", 2, sizes)]
+
+
 def test_nearest_archive_hours_match_brute_force(spark, data_root):
     d = f"{data_root}/odd"
     polls, payloads = tables.current_payloads(spark, d), tables.archive_payloads(spark, d)
