@@ -39,8 +39,13 @@ def _answered(requests: DataFrame, picked: DataFrame, recordings: DataFrame, key
     named = requests.join(picked, keys, "left").withColumn("request", F.monotonically_increasing_id())
     named = write_once(named, "named-recordings")
     known = F.forall(F.array(*[F.col(c).isNotNull() for c in rows]), lambda x: x)
+    # Spark rewrites fractional join keys, and would then move all bodies again to drop copies; a range is no key.
+    plain = [c for c in rows if c not in ("latitude", "longitude")]
+    asked = named.where(known).withColumnsRenamed({"latitude": "at_latitude", "longitude": "at_longitude"})
+    same_place = F.col("latitude").between(F.col("at_latitude"), F.col("at_latitude")) & F.col("longitude").between(F.col("at_longitude"), F.col("at_longitude"))
+    found = recordings.select(*rows, "body", "error").join(asked, plain).where(same_place).drop("at_latitude", "at_longitude")
     # A recording that was kept twice answers once.
-    found = recordings.select(*rows, "body", "error").join(named.where(known), rows).dropDuplicates([*rows, "request"])
+    found = found.dropDuplicates([*plain, "request"])
     answer = ["answer_id", "fetched_at", "landed_at"]
     lost = {"status": F.lit(404), "body": F.lit(None), "error": F.lit(None), **{c: F.lit(None) for c in answer}}
     found = found.unionByName(named.where(~known).withColumns({c: v.cast(found.schema[c].dataType) for c, v in lost.items()}))

@@ -8,7 +8,7 @@ import pytest
 
 from stratus.operators import archive, live
 from stratus.plans.initial_load import initial_load
-from stratus.schemas import STORE_SCHEMA
+from stratus.schemas import ARCHIVE_PAYLOAD_SCHEMA, CURRENT_PAYLOAD_SCHEMA, STORE_SCHEMA
 from stratus.session import new_run_dir
 from stratus.sources import replay, tables
 from tests.compare import duckdb_result, rows_of
@@ -43,3 +43,21 @@ def test_loaded_store_equals_batch_operators(spark, data_root, folder):
     assert landed.where("status = 404 and body is null").count() == landed.where("answer_id is null").count()
     assert landed.where("error like '%appid=%' and error not like '%appid=***%'").count() == 0
     assert spark.read.parquet(f"{run}/star/commits").count() == 1
+
+
+def test_bodies_move_once_to_their_requests(spark):
+    at, day = dt.datetime(2025, 2, 1), dt.date(2025, 1, 1)
+    # Made-up responses: one kept twice, and one of another place with the same id.
+    row = lambda latitude, body: (7, "Lune", latitude, 2.0, "daily", day, day, at, 200, body, None)
+    archive_payloads = spark.createDataFrame([row(1.0, "a"), row(1.0, "a"), row(3.0, "b")], ARCHIVE_PAYLOAD_SCHEMA)
+    requests = spark.createDataFrame([("Lune", x, 2.0, "daily", day, day) for x in (1.0, 3.0, 5.0)],
+                                     "city string, latitude double, longitude double, kind string, start_date date, end_date date")
+    key, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(key, "-1")
+    try:
+        answers = replay.latest_answers(requests, archive_payloads, spark.createDataFrame([], CURRENT_PAYLOAD_SCHEMA), day)
+        # One for the recordings and one for the requests.
+        assert answers._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert sorted((r.latitude, r.status, r.body) for r in answers.collect()) == [(1.0, 200, "a"), (3.0, 200, "b"), (5.0, 404, None)]
+    finally:
+        spark.conf.set(key, before)
