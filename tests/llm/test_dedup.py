@@ -63,6 +63,16 @@ def test_near_copies_match_brute_force(documents, texts, monkeypatch, block_sets
     assert Counter(map(tuple, jaccard_join.similar_documents(documents).collect())) == want
 
 
+def test_shingles_move_once_and_only_texts_asked_for_travel(spark):
+    prefixes = spark.createDataFrame([(1, [7, 8]), (2, [8]), (3, [9])], "class_id bigint, prefix array<bigint>")
+    blocks = jaccard_join.candidate_blocks(prefixes)
+    assert blocks._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(shingle") == 1
+    assert sorted(map(tuple, blocks.collect())) == [(1, 1), (1, 2)]
+    texts = spark.createDataFrame([(k, f"text {k}") for k in range(100)] + [(None, "none")], "doc_id bigint, text string")
+    packed = jaccard_join.packed_texts(texts, texts.where("doc_id % 10 = 3").select("doc_id"))
+    assert sorted(r.doc_id for r in packed.collect()) == list(range(3, 100, 10))
+
+
 def test_first_shingles_rule_out_no_similar_set():
     import numpy as np
 
