@@ -102,6 +102,21 @@ def test_small_appends_are_written_by_several_tasks(spark):
     assert names.count() == 40 and names.distinct().count() > 1
 
 
+def test_many_cities_are_listed_by_few_tasks(spark):
+    path, sc = f"{new_run_dir(spark, 'test-many-cities')}/store", spark.sparkContext
+    rows = [(f"meteo_{i}.csv", DAY, 1.0, 2.0, 0.0, 3.0, 4.0, 5.0, f"{i}", "openweather", 1.0, 2.0) for i in range(130)]
+    write_store(spark.createDataFrame(rows, STORE_SCHEMA), path)
+    sc.setJobGroup("test-many-cities", "")
+    try:
+        store = read_store(spark, path)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("test-many-cities") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 100
+    assert store.count() == 130
+
+
 def test_files_are_counted_without_opening_them(spark):
     path = f"{new_run_dir(spark, 'test-listing')}/store"
     assert compaction.partition_files(spark, path).count() == 0
