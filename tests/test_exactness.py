@@ -22,6 +22,13 @@ def test_mean_is_the_nearest_double(spark):
         assert row.m == float(sum(own) / len(own))
 
 
+def test_mean_rounds_to_six_places_and_never_overflows(spark):
+    groups = {1: [0.0000005, 0.0], 2: [-0.0000005, 0.0], 3: [500000000000.0] * 32, 4: [-1.25, float("nan"), None, 1e12], 5: [None]}
+    rows = [(g, x) for g, values in groups.items() for x in values]
+    got = spark.createDataFrame(rows, "g int, x double").groupBy("g").agg(nearest_mean("x").alias("m")).collect()
+    assert {r.g: r.m for r in got} == {1: 0.0000005, 2: -0.0000005, 3: 500000000000.0, 4: -1.25, 5: None}
+
+
 def test_missing_store_is_empty(spark, tmp_path):
     assert jobs.city_history_lookup(spark, str(tmp_path)).count() == 0
     (tmp_path / "broken.parquet").write_text("made up: not a Parquet file")
